@@ -72,10 +72,15 @@ def frequency_of_frequencies(df: DataFrame, key="key") -> DataFrame:
 def top_keys(df: DataFrame, key="key", n: int = 100, name: str = "key") -> DataFrame:
     """The ``n`` most frequent keys: ``rank`` from 1, key, ``freq``, ``row_share``
     (freq / rows) and ``f2_share`` (freq^2 / F2).  Ties go to the smaller key in
-    code-point order, NULL last.  The top ``n`` is a bounded top-k (no full sort)."""
+    code-point order, NULL last."""
+    return top_from_frequencies(key_frequencies(df, key, name=name), n, name)
+
+
+def top_from_frequencies(freqs: DataFrame, n: int = 100, name: str = "key") -> DataFrame:
+    """``top_keys`` from a frequency table (``name, freq``).  The top ``n`` is a
+    bounded top-k (per-task top ``n``, then one small merge), not a full sort."""
     from freqmoments.operators.combine import attach
 
-    freqs = key_frequencies(df, key, name=name)
     order = [F.col("freq").desc(), F.col(name).asc_nulls_last()]
     top = freqs.orderBy(*order).limit(n)
     totals = freqs.agg(F.sum("freq").alias("_rows"), square_sum("freq").alias("_f2"))

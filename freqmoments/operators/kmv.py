@@ -120,12 +120,21 @@ def kmv_sketch(df: DataFrame, key="key", k: int = 1024, trials: int = 5, seed: i
     return _with_params(kept, seed, k, trials, by)
 
 
-def kmv_merge(*sketches: DataFrame, by=()) -> DataFrame:
-    """Sketch of the union of the sketched inputs; fails if parameters differ."""
+def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
+    """Sketch of the union of the sketched inputs; fails if parameters differ.
+
+    ``k`` may name the sketches' size when it is known in advance, which lets
+    Spark trim each task's rows before the shuffle; the job fails if the
+    sketches carry another size."""
     by = list(by)
     rows = reduce(DataFrame.unionByName, [s.select(*by, *KMV_PARAMS, "trial", "h") for s in sketches])
+    if k is not None:
+        check_sizes(k=k)
+        wrong = F.raise_error(F.lit(f"cannot merge sketches whose k differs from {k}"))
+        rows = rows.withColumn("k", F.when(F.col("k") != k, wrong).otherwise(F.col("k")).cast("int"))
     keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS))
-    kept = bottom_k(keyed.select(*by, "_g", "trial", "h", F.col("k")), F.col("k"), [*by, "_g"])
+    size = k if k is not None else F.col("k")
+    kept = bottom_k(keyed.select(*by, "_g", "trial", "h", F.col("k")), size, [*by, "_g"])
     merged = kept.select(*by, *[F.col("_g")[p].alias(p) for p in KMV_PARAMS], "trial", "h")
     return guard_params(merged, KMV_PARAMS, by)
 

@@ -36,8 +36,8 @@ def tidemark_sketch(
     if preaggregate:
         keys = keys.distinct()
     rows = keys.select(*by, F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"), "_key")
-    tz = trailing_zeros(key_hash(seed, F.col("trial"), F.col("_key")))
-    regs = rows.groupBy(*by, F.col("trial").cast("int").alias("trial")).agg(F.max(tz).alias("z"))
+    hashed = rows.select(*by, F.col("trial").cast("int").alias("trial"), key_hash(seed, F.col("trial"), F.col("_key")).alias("_h"))
+    regs = hashed.groupBy(*by, "trial").agg(F.max(trailing_zeros(F.col("_h"))).alias("z"))
     seed_col = F.lit(seed) if isinstance(seed, int) else seed
     return regs.select(
         *by,

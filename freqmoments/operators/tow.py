@@ -30,21 +30,31 @@ SIGNS_PER_HASH = 60
 
 
 def tow_counters(freqs: DataFrame, key, freq, cells: int, seed, by=()) -> DataFrame:
-    """``(*by, cell, z)`` for cells ``0..cells-1`` from rows of (key, freq)."""
+    """``(*by, cell, z)`` for cells ``0..cells-1`` from rows of (key, freq).
+
+    Each key is hashed once per word of 60 signs.  Per word, one aggregation
+    sums ``freq`` and ``freq * bit_b`` for the 60 bits (map-side partial sums,
+    no row per cell), and ``z = total - 2 * sum(freq * bit)``."""
     by = list(by)
     words = (cells + SIGNS_PER_HASH - 1) // SIGNS_PER_HASH
+    f = F.col(freq) if isinstance(freq, str) else freq
     x = freqs.select(
         *by,
         key_text(key).alias("_key"),
-        F.col(freq).cast("bigint").alias("_f") if isinstance(freq, str) else freq.cast("bigint").alias("_f"),
+        f.cast("bigint").alias("_f"),
         F.explode(F.sequence(F.lit(0), F.lit(words - 1))).alias("_w"),
     )
     x = x.select(*by, "_f", "_w", key_hash(seed, F.col("_w"), F.col("_key")).alias("_h"))
-    last_bit = F.least(F.lit(SIGNS_PER_HASH - 1), F.lit(cells - 1) - F.col("_w") * SIGNS_PER_HASH)
-    x = x.select(*by, "_f", "_w", "_h", F.explode(F.sequence(F.lit(0), last_bit)).alias("_b"))
-    sign = F.lit(1) - F.lit(2) * hash_bit(F.col("_h"), F.col("_b"))
-    x = x.select(*by, (F.col("_w") * SIGNS_PER_HASH + F.col("_b")).cast("int").alias("cell"), (F.col("_f") * sign).alias("_s"))
-    return x.groupBy(*by, "cell").agg(F.sum("_s").cast("bigint").alias("z"))
+    bits = min(SIGNS_PER_HASH, cells)
+    sums = x.groupBy(*by, "_w").agg(
+        F.sum("_f").alias("_total"),
+        *[F.sum(F.col("_f") * hash_bit(F.col("_h"), F.lit(b))).alias(f"_s{b}") for b in range(bits)],
+    )
+    per_bit = F.explode(F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"_s{b}").alias("s")) for b in range(bits)]))
+    cellwise = sums.select(*by, "_w", "_total", per_bit.alias("_p"))
+    cell = (F.col("_w") * SIGNS_PER_HASH + F.col("_p.b")).cast("int")
+    z = (F.col("_total") - F.lit(2) * F.col("_p.s")).cast("bigint")
+    return cellwise.select(*by, cell.alias("cell"), z.alias("z")).filter(F.col("cell") < cells)
 
 
 def tow_sketch(
