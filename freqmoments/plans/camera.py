@@ -225,3 +225,9 @@ def exact_plate_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``n, f0, f2`` of the plates of camera reads."""
     return exact.exact_moments(reads(spark, tables_dir), "plate")
 
+
+
+def per_camera_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera: ``camera_id, n, f0, f2`` of plates.  A camera whose F2 is
+    close to ``n^2`` keeps reading one plate (a stuck or misaimed reader)."""
+    return exact.exact_moments(reads(spark, tables_dir), "plate", by=["camera_id"])

@@ -55,6 +55,7 @@ JOBS = {
     "merged_sketch_parameter_check": tickets.parameter_mismatch_report,
     "plate_sketch_store": stores.plate_sketch_store,
     "frequency_vector_upsert": stores.frequency_upsert,
+    "per_camera_plate_moments": camera.per_camera_moments,
 }
 SQL = oracle.oracle_sql()
 
