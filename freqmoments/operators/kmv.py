@@ -140,8 +140,13 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
 
 
 def kmv_estimate(sketch: DataFrame, by=()) -> DataFrame:
-    """Per trial: ``retained`` hashes and ``estimate``, exact below ``k``."""
+    """Per trial: ``retained`` hashes and ``estimate``, exact below ``k``.
+
+    An ungrouped sketch holds at most ``trials * k`` rows, so it is estimated in
+    one partition without further shuffles."""
     by = list(by)
+    if not by:
+        sketch = sketch.coalesce(1)
     per_trial = sketch.groupBy(*by, "trial").agg(
         F.count(F.lit(1)).alias("retained"), F.max("h").alias("_max"), F.max("k").alias("_k")
     )

@@ -60,6 +60,8 @@ def tidemark_f0_from_sketch(sketch: DataFrame, by=(), name: str = "f0_estimate")
     """``2^(z + 0.5)`` for the register at index ``trials div 2`` of the ascending
     order (per group ``by``); for an ungrouped input, 0.0 when there are none."""
     by = list(by)
+    if not by:
+        sketch = sketch.coalesce(1)
     regs = sketch.groupBy(*by).agg(sorted_values(F.col("z")).alias("_zs"), F.max("trials").alias("_t"))
     z = F.get(F.col("_zs"), F.floor(F.col("_t") / 2).cast("int"))
     out = regs.select(*by, F.pow(F.lit(2.0), z + F.lit(0.5)).alias(name))

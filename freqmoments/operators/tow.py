@@ -102,8 +102,12 @@ def tow_merge(*sketches: DataFrame, by=()) -> DataFrame:
 
 def _median_of_row_means(cells: DataFrame, value: Column, by=(), name: str = "f2_estimate") -> DataFrame:
     """Per row ``cell div width`` the sum of ``value``; then the median of the row
-    means (mean of the middle two for an even count), rounded down exactly."""
+    means (mean of the middle two for an even count), rounded down exactly.
+    An ungrouped sketch has ``width * depth`` rows and is estimated in one
+    partition without further shuffles."""
     by = list(by)
+    if not by:
+        cells = cells.coalesce(1)
     rows = cells.groupBy(*by, F.expr("cell div width").alias("_row")).agg(
         F.sum(value).cast(MOMENT_TYPE).alias("_s"), F.max("width").alias("_w")
     )

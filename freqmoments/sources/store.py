@@ -84,3 +84,54 @@ class VersionedTable:
         entry = self.spark.createDataFrame([(version, folder, json.dumps(meta or {}))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return version
+
+
+class AppendLog:
+    """An append-only table: each committed batch is a fresh folder recorded in
+    a commit log.  A batch id already in the log is not written again, so a
+    replayed micro-batch changes nothing.  Each write costs only the rows of
+    its batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return None
+
+    def last_batch(self) -> int:
+        log = self._log()
+        if log is None:
+            return -1
+        top = log.agg(F.max("version").alias("v")).first()["v"]
+        return -1 if top is None else int(top)
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Writes ``df`` as batch ``batch_id`` unless it is already committed."""
+        if batch_id <= self.last_batch():
+            return False
+        folder = f"{self.path}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame([(batch_id, folder, "{}")], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return True
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """Every committed row (with its ``batch`` id when asked)."""
+        log = self._log()
+        rows = [] if log is None else log.select("version", "folder").collect()
+        parts = []
+        for r in rows:
+            part = self.spark.read.schema(self.schema).parquet(r["folder"])
+            parts.append(part.withColumn("batch", F.lit(int(r["version"])).cast("bigint")) if with_batch else part)
+        if not parts:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("batch", F.lit(None).cast("bigint")) if with_batch else empty
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

@@ -7,7 +7,9 @@ micro-batch commits at most once: a batch whose id is already in the table's
 log is skipped, so a restart that replays the last batch changes nothing.
 
 - Tidemark registers, tug-of-war counters and per-plate counts are streaming
-  aggregations, kept by Spark's state store.
+  aggregations, kept by Spark's state store.  Registers and counters are
+  fixed-size and republished whole; per-plate counts are emitted in update
+  mode and appended to a log, so a batch costs only the plates it changed.
 - Bottom-k sketches are merged in ``foreachBatch``: the stored sketch and the
   micro-batch's sketch are combined and trimmed back to ``k`` per trial.
 - Hourly distinct plates are a chained windowed aggregation in append mode:
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.hashing import key_hash, key_text, trailing_zeros
 from freqmoments.operators import exact, kmv, tow
 from freqmoments.operators.combine import attach, stack
-from freqmoments.sources.store import VersionedTable
+from freqmoments.sources.store import AppendLog, VersionedTable
 
 SEED = 42
 
@@ -107,15 +109,22 @@ def tow_stream(reads: DataFrame, checkpoint: str, out: str, width: int = 60, dep
 
 
 def plate_count_stream(reads: DataFrame, checkpoint: str, out: str) -> None:
-    """Keeps exact per-plate read counts as streaming state and publishes the
-    count table after every batch."""
-    table = VersionedTable(reads.sparkSession, out, COUNT_SCHEMA)
+    """Keeps exact per-plate read counts as streaming state.  In update mode each
+    micro-batch emits only the plates whose count changed; they are appended to
+    a log, and the current count of a plate is its latest logged value."""
+    log = AppendLog(reads.sparkSession, out, COUNT_SCHEMA)
     counts = reads.groupBy(key_text("plate").alias("plate")).agg(F.count(F.lit(1)).alias("freq"))
 
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select("plate", F.col("freq").cast("bigint").alias("freq"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.select("plate", F.col("freq").cast("bigint").alias("freq")), batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(table, shape)), checkpoint)
+
+def current_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per plate, its latest logged count: ``plate, freq``."""
+    logged = AppendLog(spark, out, COUNT_SCHEMA).read(with_batch=True)
+    return logged.groupBy("plate").agg(F.max_by("freq", "batch").alias("freq"))
 
 
 def kmv_stream(
@@ -168,7 +177,7 @@ def hourly_stream(reads: DataFrame, checkpoint: str, out: str, lateness_hours: i
     watermark trails the latest read time by the window length plus the
     allowed lateness, so no counted read is dropped as late, and a window is
     written once the watermark passes its end."""
-    table = VersionedTable(reads.sparkSession, out, HOURLY_SCHEMA)
+    log = AppendLog(reads.sparkSession, out, HOURLY_SCHEMA)
     end = _hour_start(F.col("read_at")) + F.expr("INTERVAL 1 HOUR")
     counted = reads.filter(F.col("received_at") <= end + F.expr(f"INTERVAL {lateness_hours} HOURS"))
     counted = counted.withColumn("_event", wall_clock_instant("read_at"))
@@ -183,15 +192,13 @@ def hourly_stream(reads: DataFrame, checkpoint: str, out: str, lateness_hours: i
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(table):
-            return
         rows = batch.select(
             instant_wall_clock(F.col("w.start")).alias("window_start"),
             instant_wall_clock(F.col("w.end")).alias("window_end"),
             F.col("n").cast("bigint").alias("n"),
             F.col("f0").cast("bigint").alias("f0"),
         )
-        table.commit(stack([table.read(), rows]), {"batch": batch_id})
+        log.append(rows, batch_id)
 
     _run(per_hour.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
 
@@ -211,7 +218,7 @@ def hourly_with_open_windows(spark: SparkSession, closed_out: str, source: DataF
     """Windows written by ``hourly_stream`` plus, for a bounded replay that has
     ended, the windows still open, closed from the source reads after the last
     written window."""
-    closed = VersionedTable(spark, closed_out, HOURLY_SCHEMA).read()
+    closed = AppendLog(spark, closed_out, HOURLY_SCHEMA).read()
     last_end = closed.agg(F.max("window_end").alias("_last"))
     tail = attach_reads_after(source, last_end)
     return stack([closed, hourly_batch(tail, lateness_hours)])
@@ -253,9 +260,9 @@ def kmv_state(spark: SparkSession, out: str) -> DataFrame:
 
 def count_moments(spark: SparkSession, out: str) -> DataFrame:
     """``n, f0, f2`` of the published per-plate counts."""
-    return exact.moments_from_frequencies(published(spark, out, COUNT_SCHEMA))
+    return exact.moments_from_frequencies(current_counts(spark, out))
 
 
 def count_top(spark: SparkSession, out: str, n: int = 100) -> DataFrame:
     """The ``n`` most-read plates from the published per-plate counts."""
-    return exact.top_from_frequencies(published(spark, out, COUNT_SCHEMA), n, "plate")
+    return exact.top_from_frequencies(current_counts(spark, out), n, "plate")
