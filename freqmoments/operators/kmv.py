@@ -15,9 +15,8 @@ aggregation, so a hot key costs one row per task).  For ``k`` up to
 ``spark.sql.optimizer.windowGroupLimitThreshold`` the bottom-k is a ranked
 window that Spark trims per task before its shuffle.  Above it, each trial is
 a bounded top-k (``orderBy(h).limit(2k)``) over the shared, de-duplicated
-keys: one scan feeds every trial.  Grouped sketches above the threshold use
-a two-level bucketed window, which is exact and spreads each group's sort
-over many tasks.
+keys: one scan feeds every trial.  Grouped sketches above the threshold are
+taken in trimmed passes of at most the threshold each (see ``bottom_k``).
 """
 
 from __future__ import annotations
@@ -43,17 +42,57 @@ def _buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+MAX_PASSES = 8
+
+
 def bottom_k(rows: DataFrame, k, by=()) -> DataFrame:
     """Distinct ``(*by, trial, h)`` rows holding, per ``(*by, trial)``, the ``k``
     smallest distinct ``h``.  ``rows`` may repeat values.  ``k`` is an integer or
-    an integer column (for merges of stored sketches)."""
+    an integer column (for merges of stored sketches).
+
+    Up to the window-limit threshold ``L`` the ranked window is trimmed by Spark
+    in every task before its shuffle.  For a larger integer ``k`` the bottom-k is
+    taken in passes of at most ``L`` values, each trimmed the same way: a pass
+    keeps only hashes above the largest one found so far in its group, through a
+    join with one bound row per group (broadcast by adaptive execution when it is
+    small).  Beyond ``MAX_PASSES`` passes, or for a column ``k``, a two-level
+    bucketed window is used: exact, and each group's sort is spread over many
+    tasks."""
     part = [*by, "trial"]
-    k_col = k if isinstance(k, Column) else F.lit(k)
-    if isinstance(k, int) and k <= _group_limit_threshold(rows):
-        ranked = rows.withColumn("_r", F.dense_rank().over(Window.partitionBy(*part).orderBy("h")))
-        return ranked.filter(F.col("_r") <= k_col).select(*part, "h").distinct()
+    limit = _group_limit_threshold(rows)
+    if isinstance(k, int) and k <= limit:
+        return _trimmed_window(rows, k, part)
+    if isinstance(k, int) and -(-k // limit) <= MAX_PASSES:
+        return _bottom_k_in_passes(rows.select(*part, "h"), k, part, limit)
+    return _bucketed_bottom_k(rows, k, part)
+
+
+def _trimmed_window(rows: DataFrame, k: int, part) -> DataFrame:
+    ranked = rows.withColumn("_r", F.dense_rank().over(Window.partitionBy(*part).orderBy("h")))
+    return ranked.filter(F.col("_r") <= k).select(*part, "h").distinct()
+
+
+def _bottom_k_in_passes(rows: DataFrame, k: int, part, limit: int) -> DataFrame:
+    found = []
+    remaining, current = k, rows
+    while remaining > 0:
+        take = min(limit, remaining)
+        batch = _trimmed_window(current, take, part)
+        found.append(batch)
+        remaining -= take
+        if remaining > 0:
+            bound = batch.groupBy(*part).agg(F.max("h").alias("_floor"))
+            bound = bound.select(*[F.col(c).alias(f"_b_{c}") for c in part], "_floor")
+            cond = [rows[c].eqNullSafe(bound[f"_b_{c}"]) for c in part]
+            joined = rows.join(bound, cond, "inner")
+            current = joined.filter(F.col("h") > F.col("_floor")).select(*part, "h")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _bucketed_bottom_k(rows: DataFrame, k, part) -> DataFrame:
     # Level 1: bottom-k inside buckets of equal hashes; every global survivor is
     # among its bucket's k smallest.  Level 2: bottom-k of the survivors.
+    k_col = k if isinstance(k, Column) else F.lit(k)
     bucket = F.pmod(F.xxhash64("h"), F.lit(_buckets(rows)))
     extra = [] if isinstance(k, int) else [k_col.alias("_k")]
     keep_k = F.col("_k") if extra else k_col
@@ -132,9 +171,14 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
         check_sizes(k=k)
         wrong = F.raise_error(F.lit(f"cannot merge sketches whose k differs from {k}"))
         rows = rows.withColumn("k", F.when(F.col("k") != k, wrong).otherwise(F.col("k")).cast("int"))
-    keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS))
-    size = k if k is not None else F.col("k")
-    kept = bottom_k(keyed.select(*by, "_g", "trial", "h", F.col("k")), size, [*by, "_g"])
+    keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS)).select(*by, "_g", "trial", "h", F.col("k"))
+    part = [*by, "_g", "trial"]
+    if k is not None and k <= _group_limit_threshold(rows):
+        kept = _trimmed_window(keyed, k, part)
+    else:
+        # Every input already holds at most k hashes per trial, so the merge
+        # sorts sketch-sized data; the bucketed window spreads it over tasks.
+        kept = _bucketed_bottom_k(keyed, k if k is not None else F.col("k"), part)
     merged = kept.select(*by, *[F.col("_g")[p].alias(p) for p in KMV_PARAMS], "trial", "h")
     return guard_params(merged, KMV_PARAMS, by)
 

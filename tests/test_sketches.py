@@ -163,3 +163,15 @@ def test_tow_join_estimate(keys):
 def test_tow_empty(keys):
     assert tow.tow_sketch(keys([]), "key").count() == 0
     assert value(tow.tow_f2(keys([]), "key"), "f2_estimate") == Decimal(0)
+
+
+@pytest.mark.parametrize("k", [1024, 2500])
+def test_grouped_bottom_k_in_passes(keys, k):
+    values = UNIQUE + [None, ""]
+    df = keys(values).withColumn("g", F.when(F.col("key").endswith("7"), F.lit(None)).otherwise(F.lit("x")))
+    grouped = kmv.kmv_sketch(df, "key", k=k, by=["g"])
+    for group in (None, "x"):
+        part = df.filter(F.col("g").eqNullSafe(group))
+        want = sketch_rows(kmv.kmv_sketch(part, "key", k=k), ["trial", "h"])
+        got = sketch_rows(grouped.filter(F.col("g").eqNullSafe(group)), ["trial", "h"])
+        assert got == want
