@@ -115,23 +115,19 @@ class AppendLog:
         if batch_id <= self.last_batch():
             return False
         folder = f"{self.path}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(batch_id, folder, "{}")], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return True
 
     def read(self, with_batch: bool = False) -> DataFrame:
-        """Every committed row (with its ``batch`` id when asked)."""
+        """Every committed row (with its ``batch`` id when asked), read in one
+        scan of the committed folders."""
         log = self._log()
-        rows = [] if log is None else log.select("version", "folder").collect()
-        parts = []
-        for r in rows:
-            part = self.spark.read.schema(self.schema).parquet(r["folder"])
-            parts.append(part.withColumn("batch", F.lit(int(r["version"])).cast("bigint")) if with_batch else part)
-        if not parts:
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("batch", F.lit(None).cast("bigint")) if with_batch else empty
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        folders = [] if log is None else [r["folder"] for r in log.select("folder").collect()]
+        schema = f"{self.schema}, batch bigint"
+        if folders:
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        else:
+            rows = self.spark.createDataFrame([], schema)
+        return rows if with_batch else rows.drop("batch")
