@@ -24,6 +24,15 @@ def square_sum(freq) -> Column:
     return F.sum(f * f).cast(MOMENT_TYPE)
 
 
+def key_counts(df: DataFrame, key="key", by=()) -> DataFrame:
+    """Rows per key taken as hashed text: ``*by, _k, _n``.  Every sketch of raw
+    rows starts from this one aggregate, so sketches and exact values of the same
+    input share one scan and one shuffle."""
+    from freqmoments.functions.hashing import key_text
+
+    return df.groupBy(*by, key_text(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def key_frequencies(df: DataFrame, key="key", by=(), name: str = "key") -> DataFrame:
     """One row per distinct key (within each group ``by``): the key and ``freq``."""
     return df.groupBy(*by, as_column(key).alias(name)).agg(F.count(F.lit(1)).alias("freq"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import HASH_SPACE, key_hash, key_text
 from freqmoments.functions.stats import median_of_sorted, sorted_values
+from freqmoments.operators.exact import key_counts
 from freqmoments.operators.params import check_sizes, guard_params
 
 KMV_PARAMS = ("seed", "k", "trials")
@@ -145,7 +146,7 @@ def kmv_sketch(df: DataFrame, key="key", k: int = 1024, trials: int = 5, seed: i
     retained hash with columns ``*by, seed, k, trials, trial, h``."""
     check_sizes(k=k, trials=trials)
     by = list(by)
-    keys = df.select(*by, key_text(key).alias("_key")).distinct()
+    keys = key_counts(df, key, by).select(*by, F.col("_k").alias("_key"))
     if not by and k > _group_limit_threshold(df):
         branches = [
             keys.select(F.lit(t).cast("int").alias("trial"), key_hash(seed, t, F.col("_key")).alias("h"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import key_hash, key_text, trailing_zeros
 from freqmoments.functions.stats import sorted_values
+from freqmoments.operators.exact import key_counts
 from freqmoments.operators.params import check_sizes, guard_params
 
 TIDEMARK_PARAMS = ("seed", "trials")
@@ -32,9 +33,10 @@ def tidemark_sketch(
     ``seed`` may be an integer or an integer column (one sketch per seed)."""
     check_sizes(trials=trials)
     by = list(by)
-    keys = df.select(*by, key_text(key).alias("_key"))
     if preaggregate:
-        keys = keys.distinct()
+        keys = key_counts(df, key, by).select(*by, F.col("_k").alias("_key"))
+    else:
+        keys = df.select(*by, key_text(key).alias("_key"))
     rows = keys.select(*by, F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"), "_key")
     hashed = rows.select(*by, F.col("trial").cast("int").alias("trial"), key_hash(seed, F.col("trial"), F.col("_key")).alias("_h"))
     regs = hashed.groupBy(*by, "trial").agg(F.max(trailing_zeros(F.col("_h"))).alias("z"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import hash_bit, key_hash, key_text
 from freqmoments.functions.stats import floor_div, sorted_values
-from freqmoments.operators.exact import MOMENT_TYPE
+from freqmoments.operators.exact import MOMENT_TYPE, key_counts
 from freqmoments.operators.params import check_sizes, guard_params
 
 TOW_PARAMS = ("seed", "width", "depth")
@@ -68,7 +68,7 @@ def tow_sketch(
     check_sizes(width=width, depth=depth)
     by = list(by)
     if preaggregate:
-        rows = df.groupBy(*by, key_text(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        rows = key_counts(df, key, by)
     else:
         rows = df.select(*by, key_text(key).alias("_k"), F.lit(1).cast("bigint").alias("_n"))
     z = tow_counters(rows, "_k", "_n", width * depth, seed, by)

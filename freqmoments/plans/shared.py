@@ -78,7 +78,8 @@ def lineitem_shards_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def f0_report(df: DataFrame, key, tolerance: float = 0.2) -> DataFrame:
     """Bottom-k and tidemark F0 estimates of one key column against the exact
-    count: ``method, estimate, exact, rel_error, within_tolerance``."""
+    count: ``method, estimate, exact, rel_error, within_tolerance``.  The exact
+    count and both sketches come from one aggregate of the keys."""
     estimates = stack(
         [
             kmv.bjkst_f0(df, key, KMV_K, KMV_TRIALS, SEED).select(F.lit("bjkst").alias("method"), F.col("f0_estimate").alias("estimate")),
@@ -87,7 +88,7 @@ def f0_report(df: DataFrame, key, tolerance: float = 0.2) -> DataFrame:
             ),
         ]
     )
-    truth = exact.exact_f0(df, key).select(F.col("f0").alias("exact"))
+    truth = exact.key_counts(df, key).agg(F.count(F.lit(1)).alias("exact"))
     return accuracy(attach(estimates, truth), tolerance)
 
 
