@@ -24,6 +24,7 @@ from freqmoments.operators.kmv import (
     median_estimate,
 )
 from freqmoments.operators.params import check_sizes, compare_params, guard_params
+from freqmoments.operators.reports import f0_accuracy_report, f2_accuracy_report, with_accuracy
 from freqmoments.operators.tidemark import tidemark_f0, tidemark_f0_from_sketch, tidemark_merge, tidemark_sketch
 from freqmoments.operators.tow import tow_f2, tow_f2_from_sketch, tow_join_estimate, tow_merge, tow_sketch, tow_slice
 
@@ -36,6 +37,8 @@ __all__ = [
     "exact_f0",
     "exact_f2",
     "exact_moments",
+    "f0_accuracy_report",
+    "f2_accuracy_report",
     "frequency_of_frequencies",
     "guard_params",
     "join_size",
@@ -62,4 +65,5 @@ __all__ = [
     "tow_merge",
     "tow_sketch",
     "tow_slice",
+    "with_accuracy",
 ]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqmoments.operators import exact, kmv, tidemark, tow
-from freqmoments.operators.combine import attach, one_row, stack
+from freqmoments.operators.combine import one_row, stack
+from freqmoments.operators.reports import f0_accuracy_report
 from freqmoments.plans.camera import KMV_K, KMV_TRIALS, SEED, TIDEMARK_TRIALS, TOW_DEPTH, TOW_WIDTH
 from freqmoments.sources.tables import read_table
 
@@ -77,28 +78,9 @@ def lineitem_shards_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def f0_report(df: DataFrame, key, tolerance: float = 0.2) -> DataFrame:
-    """Bottom-k and tidemark F0 estimates of one key column against the exact
-    count: ``method, estimate, exact, rel_error, within_tolerance``.  The exact
-    count and both sketches come from one aggregate of the keys."""
-    estimates = stack(
-        [
-            kmv.bjkst_f0(df, key, KMV_K, KMV_TRIALS, SEED).select(F.lit("bjkst").alias("method"), F.col("f0_estimate").alias("estimate")),
-            tidemark.tidemark_f0(df, key, TIDEMARK_TRIALS, SEED).select(
-                F.lit("tidemark").alias("method"), F.col("f0_estimate").alias("estimate")
-            ),
-        ]
-    )
-    truth = exact.key_counts(df, key).agg(F.count(F.lit(1)).alias("exact"))
-    return accuracy(attach(estimates, truth), tolerance)
-
-
-def accuracy(rows: DataFrame, tolerance: float) -> DataFrame:
-    """Adds ``rel_error`` (NULL when the exact value is 0) and ``within_tolerance``."""
-    rel = F.try_divide(F.col("estimate").cast("double") - F.col("exact").cast("double"), F.col("exact").cast("double"))
-    rel = F.when(F.col("exact") == 0, F.lit(None).cast("double")).otherwise(rel)
-    return rows.withColumn("rel_error", rel).withColumn(
-        "within_tolerance", F.coalesce(F.abs(F.col("rel_error")) <= tolerance, F.lit(False))
-    )
+    """Bottom-k (k 1024, 5 trials) and tidemark (10 trials) estimates of one key
+    column against the exact count, seed 42."""
+    return f0_accuracy_report(df, key, tolerance, KMV_K, KMV_TRIALS, TIDEMARK_TRIALS, SEED)
 
 
 def lineitem_f0_report(spark: SparkSession, tables_dir: str) -> DataFrame:

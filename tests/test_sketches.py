@@ -175,3 +175,16 @@ def test_grouped_bottom_k_in_passes(keys, k):
         want = sketch_rows(kmv.kmv_sketch(part, "key", k=k), ["trial", "h"])
         got = sketch_rows(grouped.filter(F.col("g").eqNullSafe(group)), ["trial", "h"])
         assert got == want
+
+
+def test_accuracy_reports(keys):
+    from freqmoments.operators.reports import f0_accuracy_report, f2_accuracy_report
+
+    values = [str(i) for i in range(300)] * 2 + [None]
+    f0 = {r["method"]: r for r in f0_accuracy_report(keys(values), "key").collect()}
+    assert f0["bjkst"]["estimate"] == 301.0 and f0["bjkst"]["exact"] == 301
+    assert f0["bjkst"]["rel_error"] == 0.0 and f0["bjkst"]["within_tolerance"]
+    f2 = f2_accuracy_report(keys(["A"] * 50), "key", shapes=((1, 1), (4, 3))).collect()
+    assert {(r["width"], r["depth"], int(r["estimate"]), int(r["exact"])) for r in f2} == {(1, 1, 2500, 2500), (4, 3, 2500, 2500)}
+    empty = {r["method"]: r for r in f0_accuracy_report(keys([]), "key").collect()}
+    assert empty["bjkst"]["rel_error"] is None and empty["bjkst"]["within_tolerance"] is False
