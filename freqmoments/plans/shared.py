@@ -49,12 +49,32 @@ def column_sketch_estimates(df: DataFrame, key) -> DataFrame:
 
 
 def key_column_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded sketch estimates per benchmark key column."""
-    parts = []
-    for table, column in BENCHMARK_COLUMNS:
-        df = read_table(spark, tables_dir, table)
-        parts.append(_label(table, column, column_sketch_estimates(df, column)))
-    return stack(parts)
+    """Seeded sketch estimates per benchmark key column.  The columns are
+    stacked as text with their names, and every sketch is grouped by column, so
+    the three sketches of all seven columns are three grouped jobs sharing one
+    aggregate of the keys."""
+    labelled = stack(
+        [
+            read_table(spark, tables_dir, table).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key")
+            )
+            for table, column in BENCHMARK_COLUMNS
+        ]
+    )
+    by = ["table_name", "column_name"]
+    b = kmv.kmv_f0(kmv.kmv_sketch(labelled, "key", KMV_K, KMV_TRIALS, SEED, by=by), by=by)
+    t = tidemark.tidemark_f0_from_sketch(tidemark.tidemark_sketch(labelled, "key", TIDEMARK_TRIALS, SEED, by=by), by=by)
+    w = tow.tow_f2_from_sketch(tow.tow_sketch(labelled, "key", TOW_WIDTH, TOW_DEPTH, SEED, by=by), by=by)
+    parts = stack(
+        [
+            b.select(*by, F.col("f0_estimate").alias("bjkst_f0")),
+            t.select(*by, F.col("f0_estimate").alias("tidemark_f0")),
+            w.select(*by, F.col("f2_estimate").alias("tow_f2")),
+        ]
+    )
+    return parts.groupBy(*by).agg(
+        F.max("bjkst_f0").alias("bjkst_f0"), F.max("tidemark_f0").alias("tidemark_f0"), F.max("tow_f2").alias("tow_f2")
+    )
 
 
 def lineitem_shards_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
