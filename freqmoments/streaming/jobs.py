@@ -153,7 +153,8 @@ def daily_kmv_stream(reads: DataFrame, checkpoint: str, out: str, k: int = 256,
 
 
 def _hour_start(ts) -> F.Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """The start of the clock hour of a ``timestamp_ntz``, from its fields."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -161,9 +162,17 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def wall_clock_instant(ntz: str) -> F.Column:
     """A UTC wall-clock ``timestamp_ntz`` column as the matching TIMESTAMP
-    instant (event-time watermarks need TIMESTAMP), independent of the session
-    time zone."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {ntz})"))
+    instant (event-time watermarks need TIMESTAMP).  Built from the date and
+    time fields, which carry no time zone, so the session time zone and its
+    daylight-saving gaps play no part."""
+    t = F.col(ntz)
+    micros = (
+        F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    )
+    return F.timestamp_micros(micros)
 
 
 def instant_wall_clock(ts: F.Column) -> F.Column:

@@ -82,3 +82,23 @@ def test_hourly_stream(spark, arrivals):
     out = run_twice(spark, jobs.hourly_stream, parts, source)
     got = jobs.hourly_with_open_windows(spark, out, reads)
     assert rows(got) == rows(jobs.hourly_batch(reads))
+
+
+def test_wall_clock_round_trip_ignores_session_time_zone(spark):
+    import datetime
+
+    # Made-up wall-clock times around a daylight-saving change in New York.
+    times = [datetime.datetime(2026, 3, 8, 2, 30), datetime.datetime(2026, 11, 1, 1, 30), datetime.datetime(2026, 1, 5, 0, 0, 1)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = [r["back"] for r in df.select(jobs.instant_wall_clock(jobs.wall_clock_instant("t")).alias("back")).collect()]
+        micros = [r["m"] for r in df.select(F.unix_micros(jobs.wall_clock_instant("t")).alias("m")).collect()]
+        hours = [r["h"] for r in df.select(jobs._hour_start(F.col("t")).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = datetime.datetime(1970, 1, 1)
+    assert ny == times
+    assert micros == [(t - epoch) // datetime.timedelta(microseconds=1) for t in times]
+    assert hours == [t.replace(minute=0, second=0, microsecond=0) for t in times]
