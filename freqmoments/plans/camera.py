@@ -229,3 +229,11 @@ def per_camera_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera: ``camera_id, n, f0, f2`` of plates.  A camera whose F2 is
     close to ``n^2`` keeps reading one plate (a stuck or misaimed reader)."""
     return exact.exact_moments(reads(spark, tables_dir), "plate", by=["camera_id"])
+
+
+def per_state_bjkst_f0(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bottom-k estimate (k 1024, 5 trials, seed 42) of distinct plates per
+    issuing state, from one grouped sketch pass: ``plate_state, f0_estimate``."""
+    by = ["plate_state"]
+    sketch = kmv.kmv_sketch(reads(spark, tables_dir), "plate", KMV_K, KMV_TRIALS, SEED, by=by)
+    return kmv.kmv_f0(sketch, by=by)

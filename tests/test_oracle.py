@@ -56,6 +56,7 @@ JOBS = {
     "plate_sketch_store": stores.plate_sketch_store,
     "frequency_vector_upsert": stores.frequency_upsert,
     "per_camera_plate_moments": camera.per_camera_moments,
+    "per_state_bjkst_f0": camera.per_state_bjkst_f0,
 }
 SQL = oracle.oracle_sql()
 
