@@ -59,12 +59,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     coded = tree.encode_documents(table(spark, folder, "documents"), vocabulary())
-    decoded = tree.decode_ids(F.col("ids"), vocabulary())
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -9,11 +9,12 @@ window doubles until both sides agree or it covers them whole.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -106,9 +107,21 @@ def halves(text: str, size: int = PART) -> list[str]:
     return halves(text[:middle], size) + halves(text[middle:], size)
 
 
+def decode(path: str, ids: bytes) -> str:
+    """The text that the vocabulary file at `path` gives back, special tokens included."""
+    return tokens.load(path).decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+
+
+def in_steps(batches: Iterator[pd.Series], characters: int = 1_000_000) -> Iterator[pd.Series]:
+    """The texts in runs of about so many characters: what is made of one run stays small."""
+    for texts in batches:
+        sizes = texts.str.len().fillna(0).cumsum() // characters
+        yield from (some for _, some in texts.groupby(sizes.to_numpy()))
+
+
 def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", size: int = PART) -> DataFrame:
-    """Per row of `docs`: its `key` and a binary column `ids`, its token ids as
-    little-endian unsigned 32-bit integers by the vocabulary file at `path`.
+    """Per row of `docs`: its `key`, `ids` (binary: its token ids by the vocabulary file at
+    `path`, as little-endian unsigned 32-bit integers) and `decoded`, the text they give back.
 
     Texts of up to `size` characters are encoded where they are. Longer ones are
     dealt out in parts, encoded in parallel and joined per row. Null and empty
@@ -117,40 +130,38 @@ def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     long = F.coalesce(F.length("text") > size, F.lit(False))
-    short = docs.where(~long).select("key", tokens.encode_text(F.col("text"), path).alias("ids"))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_steps(batches):
+            ids = [tokens.encoder(path).encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [decode(path, i) for i in ids]})
 
     @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: halves(t, size))
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in in_steps(batches):
+            yield texts.map(lambda t: halves(t, size))
 
-    @F.pandas_udf("ids array<int>, start array<int>, end array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([encode_part(tokens.load(path), t)[1:] for t in texts], columns=["ids", "start", "end"])
+    @F.pandas_udf("ids binary, start binary, end binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_steps(batches):
+            coded = [encode_part(tokens.load(path), t)[1:] for t in texts]
+            yield pd.DataFrame([[a.astype("<i4").tobytes() for a in c] for c in coded], columns=["ids", "start", "end"])
 
     def join_row(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
-        parts = [Encoded(t, e["ids"], e["start"], e["end"]) for t, e in zip(rows["text"], rows["encoded"])]
-        ids = join_all(tokens.load(path), parts).ids.astype("<u4").tobytes()
-        return pd.DataFrame({"key": rows["key"].iloc[:1], "ids": [ids]})
+        columns = (rows[c].map(lambda b: np.frombuffer(b, "<i4")) for c in ("ids", "start", "end"))
+        ids = join_all(tokens.load(path), list(map(Encoded, rows["text"], *columns))).ids.astype("<u4").tobytes()
+        return pd.DataFrame({"key": rows["key"].iloc[:1], "ids": [ids], "decoded": decode(path, ids)})
 
+    short = docs.where(~long).select("key", encode_whole("text").alias("coded")).select("key", "coded.*")
     parts = (
         docs.where(long)
         .withColumn("row", F.monotonically_increasing_id())
         .select("key", "row", F.posexplode(cut("text")).alias("part", "text"))
         .repartition("row", "part")
-        .withColumn("encoded", encode("text"))
+        .select("key", "row", "part", "text", encode("text").alias("coded"))
+        .select("key", "row", "part", "text", "coded.*")
     )
     joined = parts.groupBy("row").applyInPandas(join_row, short.schema)
     return short.unionByName(joined).withColumnRenamed("key", key)
-
-
-def decode_ids(ids: Column, path: str) -> Column:
-    """String column: the text that the vocabulary file at `path` gives back for
-    binary token ids, special tokens included (null: null)."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        tokenizer = tokens.load(path)
-        return rows.map(lambda b: tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False), na_action="ignore")
-
-    return decode(ids)

@@ -37,7 +37,7 @@ def test_documents_of_all_lengths(spark):
     rows = [(1, None), (2, ""), (3, "Hello, world's"), (4, long), (4, long), (None, long[::-1]), (5, "x" * 900)]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, ids string")
     coded = tree.encode_documents(docs, PATH, size=500)
-    found = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.back) for r in coded.withColumn("back", tree.decode_ids(coded.ids, PATH)).collect()]
+    found = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in coded.collect()]
     want = [(i, e.ids, tokens.load(PATH).decode(e.ids, skip_special_tokens=False)) for i, t in rows for e in [direct(t or "")]]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert tree.encode_documents(docs.limit(0), PATH).count() == 0
