@@ -22,6 +22,8 @@ from freqmoments.llm import tokens
 
 #: Documents that the dictionary is trained on, their greatest length, and its bytes.
 SAMPLE, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 2_000, 8_000, 65_536
+#: Compression level.
+LEVEL = 3
 #: Token ids that end a block.
 BLOCK = 500_000
 
@@ -49,15 +51,19 @@ def write(docs: DataFrame, folder: str, path: str, end_id: int) -> None:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE)
-    dictionary = train([r[0] for r in short.select(tokens.encode_text(F.col("text"), path)).collect()])
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS))
+    chosen = short.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    sample = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).orderBy("doc_id")
+    dictionary = train([tokens.encoder(path).encode(r.text) for r in sample.collect()])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "dictionary string, content binary").write.parquet(f"{folder}/dictionary")
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = tokens.encoder(path)
-        compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        shared.precompute_compress(level=LEVEL)
+        compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared).compress
         part, block, held, rows = TaskContext.get().partitionId(), 0, 0, []
 
         def row() -> pd.DataFrame:
