@@ -171,7 +171,7 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
     if k is not None:
         check_sizes(k=k)
         wrong = F.raise_error(F.lit(f"cannot merge sketches whose k differs from {k}"))
-        rows = rows.withColumn("k", F.when(F.col("k") != k, wrong).otherwise(F.col("k")).cast("int"))
+        rows = rows.filter(F.when(F.col("k") != k, wrong).otherwise(True))
     keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS)).select(*by, "_g", "trial", "h", F.col("k"))
     part = [*by, "_g", "trial"]
     if k is not None and k <= _group_limit_threshold(rows):

@@ -24,13 +24,12 @@ def check_sizes(**sizes) -> None:
 def guard_params(merged: DataFrame, params, by=()) -> DataFrame:
     """Fail the job if ``merged`` holds more than one set of parameter values
     (per group ``by``).  ``merged`` is a merged sketch, so its size is bounded;
-    the check is fed into an output column so that it cannot be pruned."""
+    the check is a filter, which stays whichever columns are read later."""
     group = Window.partitionBy(*by)
     sets = F.size(F.collect_set(F.struct(*params)).over(group))
-    first = params[0]
     message = F.lit("cannot merge sketches whose parameters differ: " + ", ".join(params))
-    checked = F.when(sets > 1, F.raise_error(message)).otherwise(F.col(first))
-    return merged.withColumn(first, checked.cast("int"))
+    checked = merged.withColumn("_sets", sets).filter(F.when(F.col("_sets") > 1, F.raise_error(message)).otherwise(True))
+    return checked.drop("_sets")
 
 
 def compare_params(sketches, params) -> DataFrame:

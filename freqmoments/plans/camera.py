@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.normalize import normalized_plate
 from freqmoments.operators import exact, kmv, tidemark, tow
 from freqmoments.operators.combine import stack
-from freqmoments.sources.store import VersionedTable, job_folder
+from freqmoments.sources.store import VersionedTable, fresh_folder
 from freqmoments.sources.tables import read_table
 
 SEED = 42
@@ -167,9 +167,9 @@ def zone_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmv.kmv_sketch(reads_with_zone(spark, tables_dir), "plate", ROLLUP_K, KMV_TRIALS, SEED, by=["zone"])
 
 
-def store_zone_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_zone_sketches(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Writes the per-zone sketches as a stored state table and returns it."""
-    table = VersionedTable(spark, job_folder(spark, "zone_sketches", tables_dir), ZONE_SKETCH_SCHEMA)
+    table = VersionedTable(spark, state or fresh_folder(spark, "zone_sketches"), ZONE_SKETCH_SCHEMA)
     table.commit(zone_sketches(spark, tables_dir))
     return table.read()
 
@@ -188,9 +188,9 @@ def daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmv.kmv_sketch(with_read_day(reads(spark, tables_dir)), "plate", ROLLUP_K, KMV_TRIALS, SEED, by=["read_day"])
 
 
-def store_daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_daily_sketches(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Writes the daily sketches as a stored state table and returns it."""
-    table = VersionedTable(spark, job_folder(spark, "daily_sketches", tables_dir), DAY_SKETCH_SCHEMA)
+    table = VersionedTable(spark, state or fresh_folder(spark, "daily_sketches"), DAY_SKETCH_SCHEMA)
     table.commit(daily_sketches(spark, tables_dir))
     return table.read()
 

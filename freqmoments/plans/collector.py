@@ -16,7 +16,7 @@ from freqmoments.functions.hashing import MAX_HASH
 from freqmoments.operators import kmv, tidemark, tow
 from freqmoments.operators.combine import one_row, stack
 from freqmoments.plans.camera import KMV_K, KMV_TRIALS, SEED, TIDEMARK_TRIALS, TOW_DEPTH, TOW_WIDTH, reads
-from freqmoments.sources.store import VersionedTable, job_folder
+from freqmoments.sources.store import VersionedTable, fresh_folder
 from freqmoments.sources.tables import read_table
 
 VERSION = ["site_id", "batch_id", "sent_at"]
@@ -130,13 +130,13 @@ def quarantine_rows(states: dict[str, DataFrame], report: DataFrame, kind: str)
     return states[kind].distinct().join(rejected, VERSION, "inner")
 
 
-def state_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_validation(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Validates every version, writes accepted versions to clean state tables
     and rejected versions' rows to quarantine tables, and returns the report
     as stored."""
     states = load_states(spark, tables_dir)
     report = validate_versions(states)
-    root = job_folder(spark, "collector_validation", tables_dir)
+    root = state or fresh_folder(spark, "collector_validation")
     stored = VersionedTable(spark, f"{root}/report", REPORT_SCHEMA)
     stored.commit(report)
     report = stored.read()
@@ -205,7 +205,7 @@ COMPACT_SCHEMAS = {
 }
 
 
-def state_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_compaction(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Compacts each site's counted shipments into one stored state per kind
     (replacing the previous compaction) and estimates per site from the stored
     state: ``site_id, kmv_f0, tidemark_f0, tow_f2``, NULL for a kind the site
@@ -217,7 +217,7 @@ def state_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tidemark": tidemark.tidemark_merge(counted_rows(states, counted, "tidemark").drop("batch_id", "sent_at"), by=by),
         "tow": tow.tow_merge(counted_rows(states, counted, "tow").drop("batch_id", "sent_at"), by=by),
     }
-    root = job_folder(spark, "collector_compaction", tables_dir)
+    root = state or fresh_folder(spark, "collector_compaction")
     stored = {}
     for kind, df in compacted.items():
         table = VersionedTable(spark, f"{root}/{kind}", COMPACT_SCHEMAS[kind])

@@ -1,7 +1,7 @@
 """Inputs and stored state: CSV exports, parquet tables, versioned state."""
 
 from freqmoments.sources.csv import KEY_SCHEMA, csv_key_scan
-from freqmoments.sources.store import VersionedTable, fresh_folder, job_folder, work_root
+from freqmoments.sources.store import VersionedTable, fresh_folder, work_root
 from freqmoments.sources.tables import read_table, table_path
 
 __all__ = [
@@ -9,7 +9,6 @@ __all__ = [
     "VersionedTable",
     "csv_key_scan",
     "fresh_folder",
-    "job_folder",
     "read_table",
     "table_path",
     "work_root",

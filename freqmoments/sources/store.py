@@ -6,13 +6,13 @@ row to the table's commit log.  Readers take the latest committed version, so a
 job that stops half-way leaves the previous state intact, and a rerun starts
 from the last commit.  Nothing is overwritten or deleted.
 
-State lives under the folder Spark is configured to use for checkpoints
+State lives in a folder that the caller names, which outlives the session.
+Without a name, a run gets a new one under Spark's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster is a shared file system.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -33,12 +33,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for the state of ``job`` over the given inputs."""
-    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/{job}/{digest}"
-
-
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"

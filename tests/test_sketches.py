@@ -188,3 +188,25 @@ def test_accuracy_reports(keys):
     assert {(r["width"], r["depth"], int(r["estimate"]), int(r["exact"])) for r in f2} == {(1, 1, 2500, 2500), (4, 3, 2500, 2500)}
     empty = {r["method"]: r for r in f0_accuracy_report(keys([]), "key").collect()}
     assert empty["bjkst"]["rel_error"] is None and empty["bjkst"]["within_tolerance"] is False
+
+
+def estimate_of_merge(keys, kind, **other):
+    """The estimate from two merged sketches of one kind, the second with `other` parameters."""
+    build, merge, estimate = {
+        "kmv": (kmv.kmv_sketch, kmv.kmv_merge, kmv.kmv_f0),
+        "tidemark": (tidemark.tidemark_sketch, tidemark.tidemark_merge, tidemark.tidemark_f0_from_sketch),
+        "tow": (tow.tow_sketch, tow.tow_merge, tow.tow_f2_from_sketch),
+    }[kind]
+    bag = keys([f"k{i}" for i in range(300)])
+    return estimate(merge(build(bag), build(bag, **other)))
+
+
+@pytest.mark.parametrize(
+    "kind, other",
+    [("kmv", {"seed": 7}), ("kmv", {"k": 64}), ("kmv", {"trials": 3}), ("tidemark", {"seed": 7}), ("tidemark", {"trials": 12}),
+     ("tow", {"seed": 7}), ("tow", {"width": 30}), ("tow", {"depth": 3})],
+)
+def test_estimating_from_an_unequal_merge_fails(keys, kind, other):
+    with pytest.raises(Exception, match="cannot merge"):
+        estimate_of_merge(keys, kind, **other).collect()
+    assert len(estimate_of_merge(keys, kind).collect()) == 1

@@ -54,3 +54,14 @@ def test_late_upsert_equals_whole_day(spark, sf0001):
     reads = camera.with_read_day(camera.reads(spark, sf0001))
     whole = kmv.kmv_f0(kmv.kmv_sketch(reads, "plate", 256, 5, 42, by=["read_day"]), by=["read_day"])
     assert got == {r["read_day"]: r["f0_estimate"] for r in whole.collect()}
+
+
+def test_late_reads_of_a_later_run_are_merged(spark, sf0001, tmp_path):
+    reads = camera.reads(spark, sf0001)
+    state = str(tmp_path / "state")
+    for part, rows in (("first", reads.filter("read_id % 3 != 0")), ("second", reads)):
+        rows.write.parquet(str(tmp_path / part / "camera_reads.parquet"))
+        got = stores.late_read_upsert(spark, str(tmp_path / part), state).collect()
+    whole = kmv.kmv_f0(kmv.kmv_sketch(camera.with_read_day(reads), "plate", 256, 5, 42, by=["read_day"]), by=["read_day"])
+    assert {r["read_day"]: r["f0_estimate"] for r in got} == {r["read_day"]: r["f0_estimate"] for r in whole.collect()}
+    assert VersionedTable(spark, state, camera.DAY_SKETCH_SCHEMA).latest()[0] == 3
