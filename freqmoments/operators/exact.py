@@ -27,10 +27,11 @@ def square_sum(freq) -> Column:
 def key_counts(df: DataFrame, key="key", by=()) -> DataFrame:
     """Rows per key taken as hashed text: ``*by, _k, _n``.  Every sketch of raw
     rows starts from this one aggregate, so sketches and exact values of the same
-    input share one scan and one shuffle."""
+    input share one scan and one shuffle.  The filter, which every row passes,
+    keeps the count where only keys are read: else the plans would differ."""
     from freqmoments.functions.hashing import key_text
 
-    return df.groupBy(*by, key_text(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return df.groupBy(*by, key_text(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 0")
 
 
 def key_frequencies(df: DataFrame, key="key", by=(), name: str = "key") -> DataFrame:

@@ -170,8 +170,6 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
     rows = reduce(DataFrame.unionByName, [s.select(*by, *KMV_PARAMS, "trial", "h") for s in sketches])
     if k is not None:
         check_sizes(k=k)
-        wrong = F.raise_error(F.lit(f"cannot merge sketches whose k differs from {k}"))
-        rows = rows.filter(F.when(F.col("k") != k, wrong).otherwise(True))
     keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS)).select(*by, "_g", "trial", "h", F.col("k"))
     part = [*by, "_g", "trial"]
     if k is not None and k <= _group_limit_threshold(rows):
@@ -181,7 +179,7 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
         # sorts sketch-sized data; the bucketed window spreads it over tasks.
         kept = _bucketed_bottom_k(keyed, k if k is not None else F.col("k"), part)
     merged = kept.select(*by, *[F.col("_g")[p].alias(p) for p in KMV_PARAMS], "trial", "h")
-    return guard_params(merged, KMV_PARAMS, by)
+    return guard_params(merged, KMV_PARAMS, by, **({} if k is None else {"k": k}))
 
 
 def kmv_estimate(sketch: DataFrame, by=()) -> DataFrame:

@@ -21,14 +21,18 @@ def check_sizes(**sizes) -> None:
             raise ValueError(f"{name} must be an integer of at least 1, got {value!r}")
 
 
-def guard_params(merged: DataFrame, params, by=()) -> DataFrame:
+def guard_params(merged: DataFrame, params, by=(), **expected) -> DataFrame:
     """Fail the job if ``merged`` holds more than one set of parameter values
-    (per group ``by``).  ``merged`` is a merged sketch, so its size is bounded;
-    the check is a filter, which stays whichever columns are read later."""
+    (per group ``by``), or another value of a parameter than ``expected``.  ``merged`` is a merged sketch, so its size is bounded;
+    the check is a filter, which stays whichever columns are read later.
+    It rests on a window, so Spark can't move it before rows are selected."""
     group = Window.partitionBy(*by)
     sets = F.size(F.collect_set(F.struct(*params)).over(group))
     message = F.lit("cannot merge sketches whose parameters differ: " + ", ".join(params))
-    checked = merged.withColumn("_sets", sets).filter(F.when(F.col("_sets") > 1, F.raise_error(message)).otherwise(True))
+    wrong = F.col("_sets") > 1
+    for name, value in expected.items():
+        wrong |= (F.col("_sets") > 0) & (F.col(name) != value)
+    checked = merged.withColumn("_sets", sets).filter(F.when(wrong, F.raise_error(message)).otherwise(True))
     return checked.drop("_sets")
 
 
