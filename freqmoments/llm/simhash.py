@@ -166,7 +166,30 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
     Repeated rows stay. Other columns aren't read or returned.
     """
     prints = settled(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")))
-    roots = connected(link_fingerprints(prints, bits)).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = with_roots(prints, bits)
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root").select("doc_id", "fingerprint", "component_id")
+
+
+def with_roots(prints: DataFrame, bits: int) -> DataFrame:
+    """`prints` with `root`, one fingerprint that stands for all reachable from the row's own.
+
+    `prints` is read twice: pass a stored table.
+    """
+    roots = connected(link_fingerprints(prints, bits)).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def one_of_each(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
+    """`docs` with one row of each group that `near_duplicates` finds: that with the smallest id.
+
+    Rows are told apart by themselves, not by their ids: of repeated rows one
+    stays, and different texts under one id both stay. A row without an id stays
+    only where its group has none with an id. All columns are returned.
+    """
+    rows = settled(docs.select(
+        F.monotonically_increasing_id().alias("row"), fingerprints(F.col("text"), words).alias("fingerprint"), F.struct("*").alias("doc")
+    ))
+    rooted = with_roots(rows.select("row", "fingerprint", "doc.doc_id"), bits)
+    first = rooted.groupBy("root").agg(F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -82,3 +82,15 @@ def test_documents_with_odd_rows(spark):
     assert (prints[0] ^ prints[1]).bit_count() <= 3
     assert found == sorted([(5, 3), (3, 3), (9, 9), (7, 7), (8, 7), (4, 3), (4, 3), (None, 3), (None, None)], key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    base = " ".join(f"word{i}" for i in range(400))
+    rows = [(5, base), (3, base + " more"), (3, base + " more"), (9, "other text here"), (9, "a second text under this id"), (None, base), (None, "alone")]
+    docs = spark.createDataFrame([(i, t, n, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, row long, root long")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, base + " more"), (9, "other text here"), (9, "a second text under this id"), (None, "alone")], key=str
+    )
+    assert simhash.one_of_each(docs.limit(0)).count() == 0
