@@ -24,14 +24,16 @@ def square_sum(freq) -> Column:
     return F.sum(f * f).cast(MOMENT_TYPE)
 
 
-def key_counts(df: DataFrame, key="key", by=()) -> DataFrame:
+def key_counts(df: DataFrame, key="key", by=(), freq: str | None = None) -> DataFrame:
     """Rows per key taken as hashed text: ``*by, _k, _n``.  Every sketch of raw
     rows starts from this one aggregate, so sketches and exact values of the same
     input share one scan and one shuffle.  The filter, which every row passes,
-    keeps the count where only keys are read: else the plans would differ."""
+    keeps the count where only keys are read: else the plans would differ.
+    With ``freq``, ``df`` is a frequency table: each row stands for so many."""
     from freqmoments.functions.hashing import key_text
 
-    return df.groupBy(*by, key_text(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 0")
+    rows = F.count(F.lit(1)) if freq is None else F.sum(freq).cast("bigint")
+    return df.groupBy(*by, key_text(key).alias("_k")).agg(rows.alias("_n")).filter("_n > 0")
 
 
 def key_frequencies(df: DataFrame, key="key", by=(), name: str = "key") -> DataFrame:
@@ -115,15 +117,39 @@ def _tagged_frequencies(a: DataFrame, a_key, b: DataFrame, b_key) -> DataFrame:
     )
 
 
+def _joined_rows(fa, fb) -> Column:
+    """The rows that a key produces in the equi-join, as decimal(38,0)."""
+    return (F.col(fa).cast(COUNT_TYPE) * F.col(fb).cast(COUNT_TYPE)).cast(MOMENT_TYPE)
+
+
 def join_size(a: DataFrame, a_key, b: DataFrame, b_key) -> DataFrame:
     """One row: ``join_size``, the row count of the equi-join of ``a`` and ``b`` on
     their keys with NULL matching NULL, i.e. the sum of ``fa(x) * fb(x)``."""
     both = _tagged_frequencies(a, a_key, b, b_key)
-    prod = F.col("fa").cast(COUNT_TYPE) * F.col("fb").cast(COUNT_TYPE)
-    total = F.sum(prod).cast(MOMENT_TYPE)
+    total = F.sum(_joined_rows("fa", "fb")).cast(MOMENT_TYPE)
     return both.agg(F.coalesce(total, F.lit(0).cast(MOMENT_TYPE)).alias("join_size"))
 
 
+def join_skew(a: DataFrame, a_key, b: DataFrame, b_key, n: int = 100) -> DataFrame:
+    """The ``n`` keys that produce most rows in the equi-join of ``a`` and ``b``:
+    ``rank`` from 1, ``key``, ``fa``, ``fb``, ``pairs``, ``join_share`` and
+    ``running_share``.  The join itself is never made.  Ties go to the smaller
+    key in code-point order, NULL last."""
+    from freqmoments.operators.combine import attach
+
+    both = _tagged_frequencies(a, a_key, b, b_key).filter("fa > 0 and fb > 0")
+    both = both.withColumn("pairs", _joined_rows("fa", "fb"))
+    order = [F.col("pairs").desc(), F.col("key").asc_nulls_last()]
+    top = attach(both.orderBy(*order).limit(n), both.agg(F.sum("pairs").cast("double").alias("_total")))
+    placed = Window.orderBy(*order)
+    share = F.col("pairs").cast("double") / F.col("_total")
+    running = F.sum("pairs").over(placed.rowsBetween(Window.unboundedPreceding, 0)).cast("double") / F.col("_total")
+    return top.select(
+        F.row_number().over(placed).cast("int").alias("rank"), "key", "fa", "fb", "pairs",
+        share.alias("join_share"), running.alias("running_share"),
+    )
+
+
 def key_overlap(a: DataFrame, a_key, b: DataFrame, b_key) -> DataFrame:
     """One row comparing the distinct keys A of ``a`` and B of ``b``: ``a_f0``,
     ``b_f0``, ``both`` (|A and B|), ``either`` (|A or B|) and ``jaccard``."""

@@ -141,12 +141,15 @@ def hashed_trials(keys: DataFrame, key, trials: int, seed, by=()) -> DataFrame:
     return exploded.select(*by, F.col("trial").cast("int").alias("trial"), key_hash(seed, F.col("trial"), F.col("_key")).alias("h"))
 
 
-def kmv_sketch(df: DataFrame, key="key", k: int = 1024, trials: int = 5, seed: int = 42, by=()) -> DataFrame:
+def kmv_sketch(
+    df: DataFrame, key="key", k: int = 1024, trials: int = 5, seed: int = 42, by=(), freq: str | None = None
+) -> DataFrame:
     """Bottom-k sketch of the keys of ``df`` (per group ``by``): one row per
-    retained hash with columns ``*by, seed, k, trials, trial, h``."""
+    retained hash with columns ``*by, seed, k, trials, trial, h``.  ``freq`` names
+    the count column if ``df`` is a frequency table."""
     check_sizes(k=k, trials=trials)
     by = list(by)
-    keys = key_counts(df, key, by).select(*by, F.col("_k").alias("_key"))
+    keys = key_counts(df, key, by, freq).select(*by, F.col("_k").alias("_key"))
     if not by and k > _group_limit_threshold(df):
         branches = [
             keys.select(F.lit(t).cast("int").alias("trial"), key_hash(seed, t, F.col("_key")).alias("h"))

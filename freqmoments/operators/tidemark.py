@@ -27,14 +27,15 @@ TIDEMARK_PARAMS = ("seed", "trials")
 
 
 def tidemark_sketch(
-    df: DataFrame, key="key", trials: int = 10, seed=42, preaggregate: bool = True, by=()
+    df: DataFrame, key="key", trials: int = 10, seed=42, preaggregate: bool = True, by=(), freq: str | None = None
 ) -> DataFrame:
     """One register per trial (per group ``by``): ``*by, seed, trials, trial, z``.
-    ``seed`` may be an integer or an integer column (one sketch per seed)."""
+    ``seed`` may be an integer or an integer column (one sketch per seed).
+    ``freq`` names the count column if ``df`` is a frequency table."""
     check_sizes(trials=trials)
     by = list(by)
     if preaggregate:
-        keys = key_counts(df, key, by).select(*by, F.col("_k").alias("_key"))
+        keys = key_counts(df, key, by, freq).select(*by, F.col("_k").alias("_key"))
     else:
         keys = df.select(*by, key_text(key).alias("_key"))
     rows = keys.select(*by, F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"), "_key")

@@ -58,17 +58,18 @@ def tow_counters(freqs: DataFrame, key, freq, cells: int, seed, by=()) -> DataFr
 
 
 def tow_sketch(
-    df: DataFrame, key="key", width: int = 60, depth: int = 5, seed=42, preaggregate: bool = True, by=()
+    df: DataFrame, key="key", width: int = 60, depth: int = 5, seed=42, preaggregate: bool = True, by=(), freq: str | None = None
 ) -> DataFrame:
     """Counters of the keys of ``df`` (per group ``by``): one row per cell with
     ``*by, seed, width, depth, cell, z``; no rows for an empty input.
 
     ``preaggregate=True`` counts each key first and hashes it once; with False
-    every row adds its own sign, so no shuffle by key is needed."""
+    every row adds its own sign, so no shuffle by key is needed.  ``freq`` names
+    the count column if ``df`` is a frequency table."""
     check_sizes(width=width, depth=depth)
     by = list(by)
     if preaggregate:
-        rows = key_counts(df, key, by)
+        rows = key_counts(df, key, by, freq)
     else:
         rows = df.select(*by, key_text(key).alias("_k"), F.lit(1).cast("bigint").alias("_n"))
     z = tow_counters(rows, "_k", "_n", width * depth, seed, by)
@@ -100,6 +101,16 @@ def tow_merge(*sketches: DataFrame, by=()) -> DataFrame:
     return guard_params(merged, TOW_PARAMS, by)
 
 
+def _median_mean(sums: Column, width: Column) -> Column:
+    """Median of the means of rows of ``width`` cells, from the sorted array of
+    their sums (mean of the middle two for an even count), rounded down exactly."""
+    n = F.size(sums)
+    mid = F.floor(n / 2).cast("int")
+    upper, lower = F.get(sums, mid), F.get(sums, mid - 1)
+    odd = n % 2 == 1
+    return floor_div(F.when(odd, upper).otherwise(lower + upper), F.when(odd, width).otherwise(width * 2))
+
+
 def _median_of_row_means(cells: DataFrame, value: Column, by=(), name: str = "f2_estimate") -> DataFrame:
     """Per row ``cell div width`` the sum of ``value``; then the median of the row
     means (mean of the middle two for an even count), rounded down exactly.
@@ -112,14 +123,7 @@ def _median_of_row_means(cells: DataFrame, value: Column, by=(), name: str = "f2
         F.sum(value).cast(MOMENT_TYPE).alias("_s"), F.max("width").alias("_w")
     )
     per = rows.groupBy(*by).agg(sorted_values(F.col("_s")).alias("_ss"), F.max("_w").alias("_w"))
-    n = F.size("_ss")
-    mid = F.floor(n / 2).cast("int")
-    upper = F.get(F.col("_ss"), mid)
-    lower = F.get(F.col("_ss"), mid - 1)
-    odd = n % 2 == 1
-    num = F.when(odd, upper).otherwise(lower + upper)
-    den = F.when(odd, F.col("_w")).otherwise(F.col("_w") * 2)
-    out = per.select(*by, floor_div(num, den).alias(name))
+    out = per.select(*by, _median_mean(F.col("_ss"), F.col("_w")).alias(name))
     if not by:
         out = out.select(F.coalesce(F.col(name), F.lit(0).cast(MOMENT_TYPE)).alias(name))
     return out
@@ -131,6 +135,35 @@ def tow_f2_from_sketch(sketch: DataFrame, by=(), name: str = "f2_estimate") -> D
     return _median_of_row_means(sketch, z * z, by, name)
 
 
+def tow_shape_estimates(sketch: DataFrame, width: int, depth: int) -> DataFrame:
+    """F2 estimates for every shape up to ``width x depth`` from one sketch of that
+    shape: ``width, depth, f2_estimate``.  A shape's counters are the first ones
+    of the sketch; its rows are summed once for all depths."""
+    check_sizes(width=width, depth=depth)
+    none = sketch.sparkSession.range(width * depth).select(F.col("id").cast("int").alias("cell"), F.lit(0).cast("bigint").alias("z"))
+    z = F.col("z").cast("decimal(20,0)")
+    cells = sketch.select("cell", "z").unionByName(none).select(
+        "cell", (z * z).alias("_square"), F.explode(F.sequence(F.expr(f"cell div {depth} + 1").cast("int"), F.lit(width))).alias("width")
+    )
+    rows = cells.groupBy("width", F.expr("cell div width").alias("_row")).agg(F.sum("_square").cast(MOMENT_TYPE).alias("_s"))
+    sums = rows.groupBy("width").agg(sorted_values(F.struct("_row", "_s")).alias("_rows"))
+    shapes = sums.select("width", "_rows", F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("depth"))
+    sums = F.array_sort(F.slice(F.col("_rows._s"), 1, F.col("depth")))
+    return shapes.select("width", "depth", _median_mean(sums, F.col("width")).alias("f2_estimate"))
+
+
+def tow_join_estimates(sketches: DataFrame, by: str) -> DataFrame:
+    """Join-size estimates between every two of the groups ``by`` of stored sketches
+    with equal parameters: ``{by}_a``, ``{by}_b`` (the smaller first) and
+    ``join_estimate``, rounded down toward negative infinity."""
+    checked = guard_params(sketches, TOW_PARAMS)
+    one = checked.select(F.col(by).alias(f"{by}_a"), "cell", "width", F.col("z").alias("_za"))
+    other = checked.select(F.col(by).alias(f"{by}_b"), "cell", F.col("z").alias("_zb"))
+    cells = one.join(other, "cell").filter(F.col(f"{by}_a") < F.col(f"{by}_b"))
+    product = F.col("_za").cast("decimal(20,0)") * F.col("_zb").cast("decimal(20,0)")
+    return _median_of_row_means(cells, product, [f"{by}_a", f"{by}_b"], "join_estimate")
+
+
 def tow_f2(df: DataFrame, key="key", width: int = 60, depth: int = 5, seed: int = 42, preaggregate: bool = True, by=()) -> DataFrame:
     """Tug-of-war F2 estimate of the keys of ``df``: one row ``f2_estimate``."""
     return tow_f2_from_sketch(tow_sketch(df, key, width, depth, seed, preaggregate, by), by)

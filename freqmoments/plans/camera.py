@@ -8,7 +8,7 @@ plate, apart from the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freqmoments.functions.normalize import normalized_plate
@@ -23,6 +23,8 @@ WIDE_K = 20000
 ROLLUP_K = 256
 TIDEMARK_TRIALS = 10
 TOW_WIDTH, TOW_DEPTH = 60, 5
+WIDEST, DEEPEST = 200, 7
+TOW_SKETCH_SCHEMA = "seed int, width int, depth int, cell int, z bigint"
 ZONE_SKETCH_SCHEMA = "zone string, seed int, k int, trials int, trial int, h bigint"
 DAY_SKETCH_SCHEMA = "read_day date, seed int, k int, trials int, trial int, h bigint"
 
@@ -100,11 +102,12 @@ def daily_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approximate_distinct_check(spark: SparkSession, tables_dir: str, rsd: float = 0.05) -> DataFrame:
     """Spark's unseeded HyperLogLog++ count of distinct non-null plates
-    (relative standard error ``rsd``) beside the exact count."""
-    df = reads(spark, tables_dir)
-    return df.agg(
+    (relative standard error ``rsd``) beside the exact count.  Both are taken over
+    distinct plates, so no register buffer is kept per plate."""
+    plates = reads(spark, tables_dir).select("plate").distinct()
+    return plates.agg(
         F.approx_count_distinct("plate", rsd).cast("double").alias("f0_approx"),
-        F.count_distinct("plate").alias("exact"),
+        F.count("plate").alias("exact"),
     )
 
 
@@ -154,6 +157,26 @@ def per_state_tow_f2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tow.tow_f2_from_sketch(sketch, by=["plate_state"])
 
 
+def tow_shapes(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Stores one wide tug-of-war sketch of plates (width 200, depth 7) and estimates
+    F2 from it for every shape up to its own: ``width, depth, f2_estimate``."""
+    table = VersionedTable(spark, state or fresh_folder(spark, "tow_shapes"), TOW_SKETCH_SCHEMA)
+    table.commit(plate_tow_sketch(spark, tables_dir, WIDEST, DEEPEST))
+    return tow.tow_shape_estimates(table.read(), WIDEST, DEEPEST)
+
+
+def weekly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How plates first read in one week return in later ones: ``cohort_week,
+    read_week, plates, retention``.  Weeks are named by their Monday (UTC).  A
+    plate carries the set of its weeks, which the calendar bounds."""
+    week = F.date_sub(F.next_day(F.to_date("read_at"), "MON"), 7)
+    weeks = reads(spark, tables_dir).groupBy("plate").agg(F.collect_set(week).alias("weeks"))
+    seen = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("read_week"))
+    counts = seen.groupBy("cohort_week", "read_week").agg(F.count(F.lit(1)).alias("plates"))
+    first = F.max(F.when(F.col("read_week") == F.col("cohort_week"), F.col("plates"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retention", F.col("plates") / first)
+
+
 def reads_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera reads with the ``zone`` of their camera (NULL for unknown cameras).
     The camera table is a small dimension; Spark broadcasts it when its
@@ -210,15 +233,6 @@ def rolling_week_f0(spark: SparkSession, tables_dir: str, days: int = 7) -> Data
     return est.select(F.col("window_end").alias("read_day"), "f0_estimate")
 
 
-def plate_sketch_bundle(spark: SparkSession, tables_dir: str):
-    """The three plate sketches of camera reads (bottom-k, tidemark, tug-of-war)."""
-    return (
-        plate_kmv_sketch(spark, tables_dir),
-        plate_tidemark_sketch(spark, tables_dir),
-        plate_tow_sketch(spark, tables_dir),
-    )
-
-
 def exact_plate_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``n, f0, f2`` of the plates of camera reads."""
     return exact.exact_moments(reads(spark, tables_dir), "plate")

@@ -184,6 +184,17 @@ def collector_tow_f2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row(_shipments(counted, "tow"), tow.tow_f2_from_sketch(merged))
 
 
+def site_join_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join-size estimates between every two sites that have a counted tug-of-war
+    shipment: ``site_a, site_b, join_estimate``."""
+    tow_states = read_table(spark, tables_dir, TABLES["tow"])
+    states = {"tow": tow_states}
+    counted = counted_versions(validate_kind(tow_states, "tow"))
+    merged = tow.tow_merge(counted_rows(states, counted, "tow").drop("batch_id", "sent_at"), by=["site_id"])
+    found = tow.tow_join_estimates(merged, "site_id")
+    return found.select(F.col("site_id_a").alias("site_a"), F.col("site_id_b").alias("site_b"), "join_estimate")
+
+
 def global_f0(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct keys over local camera reads and every counted remote shipment,
     by merging the local bottom-k sketch with the remote states."""

@@ -67,23 +67,22 @@ def parse_request(text: str):
     return name, sizes
 
 
-def _answer(freqs: DataFrame, name: str, sizes) -> DataFrame:
-    """The result of one valid command from the export's key frequencies."""
+def _answer(keys: DataFrame, name: str, sizes) -> DataFrame:
+    """The result of one valid command.  All start from the same ``key_counts``, whose
+    exchange Spark then reuses."""
     if name == "exactF0":
-        return exact.moments_from_frequencies(freqs).select(F.col("f0").cast("double").alias("result"))
+        return _exact(keys).select(F.col("f0").cast("double").alias("result"))
     if name == "exactF2":
-        return exact.moments_from_frequencies(freqs).select(F.col("f2").cast("double").alias("result"))
+        return _exact(keys).select(F.col("f2").cast("double").alias("result"))
     if name == "BJKST":
-        return kmv.bjkst_f0(freqs, "key", sizes[0], sizes[1], SEED).select(F.col("f0_estimate").alias("result"))
+        return kmv.bjkst_f0(keys, "key", sizes[0], sizes[1], SEED).select(F.col("f0_estimate").alias("result"))
     if name == "tidemark":
-        return tidemark.tidemark_f0(freqs, "key", sizes[0], SEED).select(F.col("f0_estimate").alias("result"))
-    return weighted_tow_f2(freqs, sizes[0], sizes[1]).select(F.col("f2_estimate").cast("double").alias("result"))
+        return tidemark.tidemark_f0(keys, "key", sizes[0], SEED).select(F.col("f0_estimate").alias("result"))
+    return tow.tow_f2(keys, "key", sizes[0], sizes[1], SEED).select(F.col("f2_estimate").cast("double").alias("result"))
 
 
-def weighted_tow_f2(freqs: DataFrame, width: int, depth: int) -> DataFrame:
-    """Tug-of-war estimate from a frequency table (``key, freq``)."""
-    counters = tow.tow_counters(freqs, "key", "freq", width * depth, SEED)
-    return tow.tow_f2_from_sketch(counters.withColumn("width", F.lit(width)))
+def _exact(keys: DataFrame) -> DataFrame:
+    return exact.moments_from_frequencies(exact.key_counts(keys).withColumnRenamed("_n", "freq"))
 
 
 def run_commands(spark: SparkSession, path, requests) -> DataFrame:
@@ -96,26 +95,25 @@ def run_commands(spark: SparkSession, path, requests) -> DataFrame:
     invalid = [(no, text, "invalid", None) for no, (text, req) in enumerate(zip(requests, parsed), start=1) if req is None]
     rows = [spark.createDataFrame(invalid, "request_no int, command string, status string, result double")]
     if any(req is not None for req in parsed):
-        freqs = exact.key_frequencies(csv_key_scan(spark, path), "key")
+        keys = csv_key_scan(spark, path)
         for no, (text, req) in enumerate(zip(requests, parsed), start=1):
             if req is not None:
                 head = [F.lit(no).cast("int").alias("request_no"), F.lit(text).alias("command")]
-                rows.append(_answer(freqs, *req).select(*head, F.lit("ok").alias("status"), "result"))
+                rows.append(_answer(keys, *req).select(*head, F.lit("ok").alias("status"), "result"))
     return stack(rows)
 
 
 def folder_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Exact and sketched moments of a folder of CSV exports read as one input:
-    ``files, n, f0, f2, bjkst_f0, tidemark_f0, tow_f2``.  Everything derives from
-    one table of key counts per file, so the folder is read once."""
-    keys = csv_key_scan(spark, folder).withColumn("_file", F.input_file_name())
-    per_file = keys.groupBy("_file", "key").agg(F.count(F.lit(1)).alias("freq"))
-    freqs = per_file.groupBy("key").agg(F.sum("freq").alias("freq"))
-    files = per_file.agg(F.count_distinct("_file").alias("files"))
+    ``files, n, f0, f2, bjkst_f0, tidemark_f0, tow_f2``.  All figures derive from
+    one table of key counts, so the rows are read once; ``files`` counts the
+    files in the folder, those without rows included."""
+    keys = csv_key_scan(spark, folder)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return one_row(
-        files,
-        exact.moments_from_frequencies(freqs),
-        kmv.bjkst_f0(freqs, "key", 1024, 5, SEED).select(F.col("f0_estimate").alias("bjkst_f0")),
-        tidemark.tidemark_f0(freqs, "key", 10, SEED).select(F.col("f0_estimate").alias("tidemark_f0")),
-        weighted_tow_f2(freqs, 10, 3).select(F.col("f2_estimate").alias("tow_f2")),
+        listed.agg(F.count(F.lit(1)).alias("files")),
+        _exact(keys),
+        kmv.bjkst_f0(keys, "key", 1024, 5, SEED).select(F.col("f0_estimate").alias("bjkst_f0")),
+        tidemark.tidemark_f0(keys, "key", 10, SEED).select(F.col("f0_estimate").alias("tidemark_f0")),
+        tow.tow_f2(keys, "key", 10, 3, SEED).select(F.col("f2_estimate").alias("tow_f2")),
     )

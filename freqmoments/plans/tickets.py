@@ -21,19 +21,56 @@ def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tickets")
 
 
-def current_tickets(df: DataFrame) -> DataFrame:
-    """One row per summons: the delivery with the latest ``received_at`` wins over
-    earlier copies and amendments (copies share summons and delivery time)."""
-    latest = Window.partitionBy("summons_id").orderBy(F.col("received_at").desc())
-    return df.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r")
+def current_tickets(df: DataFrame, *columns: str) -> DataFrame:
+    """``summons_id`` and ``columns`` of each summons: the delivery with the latest
+    ``received_at`` wins over earlier copies and amendments (copies share summons
+    and delivery time).  Each task keeps one row per summons before the shuffle."""
+    latest = df.groupBy("summons_id").agg(F.max(F.struct("received_at", *columns)).alias("_t"))
+    return latest.select("summons_id", *[F.col("_t")[c].alias(c) for c in columns])
 
 
 def current_ticket_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plate moments over current tickets: ``tickets, f0, f2``."""
-    m = exact.exact_moments(current_tickets(tickets(spark, tables_dir)), "plate")
+    m = exact.exact_moments(current_tickets(tickets(spark, tables_dir), "plate"), "plate")
     return m.select(F.col("n").alias("tickets"), "f0", "f2")
 
 
+def last_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current ticket with the last read of its plate at or before its issue:
+    ``summons_id, plate, issued_at, read_id, read_at, camera_id`` (the last three
+    NULL without one; a NULL plate matches nothing).
+
+    Reads and tickets of one plate are split by hour, so a plate with very many
+    reads is spread over many tasks.  What an hour needs from earlier ones is one
+    row, the last read before it, found among one row per plate and hour."""
+    seen = F.struct("read_at", (-F.col("read_id")).alias("order"), "camera_id")  # of equal times, the smallest id is last
+    sightings = reads(spark, tables_dir).filter("plate is not null and read_at is not null")
+    sightings = sightings.select("plate", F.col("read_at").alias("at"), seen.alias("seen"))
+    asked = current_tickets(tickets(spark, tables_dir), "plate", "issued_at")
+    asked = asked.select("plate", F.col("issued_at").alias("at"), F.struct("summons_id").alias("ticket"))
+    hour = F.unix_date(F.to_date("at")) * 24 + F.hour("at")
+    rows = stack([sightings, asked]).withColumn("hour", hour)
+
+    before = Window.partitionBy("plate").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("plate", "hour").agg(F.max("seen").alias("seen"))
+    carried = hours.select("plate", "hour", F.last("seen", ignorenulls=True).over(before).alias("seen")).filter("seen is not null")
+    carried = carried.withColumn("at", F.col("seen.read_at"))
+
+    so_far = Window.partitionBy("plate", "hour").orderBy("at", F.isnotnull("ticket"), "seen").rowsBetween(Window.unboundedPreceding, 0)
+    found = stack([rows, carried]).withColumn("seen", F.last("seen", ignorenulls=True).over(so_far)).filter("ticket is not null")
+    return found.select(
+        "ticket.summons_id", "plate", F.col("at").alias("issued_at"),
+        (-F.col("seen.order")).alias("read_id"), "seen.read_at", "seen.camera_id",
+    )
+
+
+def join_skew_plates(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` plates that produce most rows when tickets are joined with camera
+    reads, with their share: a warning of skew before the join is run."""
+    top = exact.join_skew(tickets(spark, tables_dir), "plate", reads(spark, tables_dir), "plate", n)
+    return top.withColumnsRenamed({"key": "plate", "fa": "tickets", "fb": "reads"})
+
+
 def vehicle_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vehicles (plate with registration state) and their skew:
     ``n, f0, f2, plate_f0``."""

@@ -97,20 +97,21 @@ class AppendLog:
         except AnalysisException:
             return None
 
-    def last_batch(self) -> int:
+    def append(self, df: DataFrame, batch_id: int, source: str = "") -> bool:
+        """Writes ``df`` as batch ``batch_id`` of ``source`` unless it is already
+        committed.  Batch numbers mean something within one source only (a stream's
+        checkpoint), so a log that holds batches of another one is refused."""
         log = self._log()
-        if log is None:
-            return -1
-        top = log.agg(F.max("version").alias("v")).first()["v"]
-        return -1 if top is None else int(top)
-
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Writes ``df`` as batch ``batch_id`` unless it is already committed."""
-        if batch_id <= self.last_batch():
-            return False
+        last = None if log is None else log.agg(F.max("version").alias("v"), F.max_by("meta", "version").alias("meta")).first()
+        if last and last["v"] is not None:
+            known = json.loads(last["meta"])["source"]
+            if known != source:
+                raise ValueError(f"{self.path} holds batches of {known!r}, not of {source!r}: write to a new folder")
+            if batch_id <= last["v"]:
+                return False
         folder = f"{self.path}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, folder, "{}")], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(batch_id, folder, json.dumps({"source": source}))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return True
 

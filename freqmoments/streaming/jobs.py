@@ -2,9 +2,10 @@
 
 Every job reads a folder of parquet files as a stream, keeps its state in a
 Spark checkpoint (offsets, committed batches and state-store data), and
-publishes results to a stored, versioned table (``VersionedTable``).  Each
-micro-batch commits at most once: a batch whose id is already in the table's
-log is skipped, so a restart that replays the last batch changes nothing.
+publishes results to a stored table.  A restart that replays the last batch
+changes nothing: whole states are published again as they are, bottom-k merges
+ignore repeats, and logs skip a batch that they hold.  A log belongs to one
+checkpoint and refuses batches of another.
 
 - Tidemark registers, tug-of-war counters and per-plate counts are streaming
   aggregations, kept by Spark's state store.  Registers and counters are
@@ -50,22 +51,15 @@ def read_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1, sc
     )
 
 
-def _last_batch(table: VersionedTable) -> int:
-    head = table.latest()
-    return -1 if head is None else int(head[2].get("batch", -1))
-
-
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def _publish_each_batch(table: VersionedTable, transform):
-    """foreachBatch function committing ``transform(batch_df)`` once per batch."""
+    """foreachBatch function committing the whole state, ``transform(batch_df)``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(table):
-            return
         table.commit(transform(batch), {"batch": batch_id})
 
     return publish
@@ -116,7 +110,7 @@ def plate_count_stream(reads: DataFrame, checkpoint: str, out: str) -> None:
     counts = reads.groupBy(key_text("plate").alias("plate")).agg(F.count(F.lit(1)).alias("freq"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.select("plate", F.col("freq").cast("bigint").alias("freq")), batch_id)
+        log.append(batch.select("plate", F.col("freq").cast("bigint").alias("freq")), batch_id, checkpoint)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
@@ -133,12 +127,10 @@ def kmv_stream(
     """Keeps a bottom-k sketch of plates (per group ``by``) current by merging
     each micro-batch's sketch into the stored one."""
     by = list(by)
-    schema = DAY_SKETCH_SCHEMA if by == ["read_day"] else KMV_SCHEMA
-    table = VersionedTable(reads.sparkSession, out, schema)
+    groups = [f"{f.name} {f.dataType.simpleString()}" for f in reads.select(*by).schema] if by else []
+    table = VersionedTable(reads.sparkSession, out, ", ".join([*groups, KMV_SCHEMA]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(table):
-            return
         new = kmv.kmv_sketch(batch, "plate", k, trials, seed, by=by)
         merged = kmv.kmv_merge(table.read(), new, by=by, k=k)
         table.commit(merged, {"batch": batch_id})
@@ -152,6 +144,15 @@ def daily_kmv_stream(reads: DataFrame, checkpoint: str, out: str, k: int = 256,
     kmv_stream(reads.withColumn("read_day", F.to_date("read_at")), checkpoint, out, k, trials, seed, by=["read_day"])
 
 
+def zone_kmv_stream(
+    reads: DataFrame, cameras: DataFrame, checkpoint: str, out: str, k: int = 256, trials: int = 5, seed: int = SEED
+) -> None:
+    """Stored bottom-k sketches per camera zone: each read merges into the sketch of
+    its camera's zone, or that of zone NULL if the camera is unknown."""
+    placed = reads.join(cameras.select("camera_id", "zone"), "camera_id", "left")
+    kmv_stream(placed, checkpoint, out, k, trials, seed, by=["zone"])
+
+
 def _hour_start(ts) -> F.Column:
     """The start of the clock hour of a ``timestamp_ntz``, from its fields."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
@@ -207,7 +208,7 @@ def hourly_stream(reads: DataFrame, checkpoint: str, out: str, lateness_hours: i
             F.col("n").cast("bigint").alias("n"),
             F.col("f0").cast("bigint").alias("f0"),
         )
-        log.append(rows, batch_id)
+        log.append(rows, batch_id, checkpoint)
 
     _run(per_hour.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
 

@@ -4,7 +4,7 @@ same tables: the smallest scale and the table copy with nulls and repeats."""
 import pytest
 
 import oracle
-from freqmoments.plans import camera, collector, reports, shared, stores, tickets
+from freqmoments.plans import camera, collector, exports, frequencies, reports, shared, stores, tickets
 
 JOBS = {
     "collector_state_validation": collector.state_validation,
@@ -57,6 +57,13 @@ JOBS = {
     "frequency_vector_upsert": stores.frequency_upsert,
     "per_camera_plate_moments": camera.per_camera_moments,
     "per_state_bjkst_f0": camera.per_state_bjkst_f0,
+    "tow_sketch_shape_rollup": camera.tow_shapes,
+    "weekly_plate_cohorts": camera.weekly_cohorts,
+    "collector_tow_join_estimate": collector.site_join_estimates,
+    "frequency_table_moments": frequencies.frequency_table_moments,
+    "join_skew_plates": tickets.join_skew_plates,
+    "ticket_last_sighting": tickets.last_sightings,
+    "ticket_export_load": exports.load_export_lines,
 }
 SQL = oracle.oracle_sql()
 

@@ -4,6 +4,8 @@ evaluation, and a bounded bottom-k on both sides of the window-limit threshold."
 import pytest
 
 from freqmoments.operators import exact, kmv, tidemark, tow
+from freqmoments.operators.combine import one_row
+from freqmoments.plans import commands
 
 
 def executed_plan(df) -> str:
@@ -52,3 +54,19 @@ def test_filters_reach_the_scan(lineitem):
 
     plan = executed_plan(exact.exact_f0(lineitem.filter(F.col("l_linenumber") <= 3), "l_orderkey"))
     assert "PushedFilters: [IsNotNull(l_linenumber), LessThanOrEqual(l_linenumber,3)]" in plan
+
+
+def test_all_sketches_of_a_column_share_one_scan(lineitem):
+    figures = one_row(
+        kmv.bjkst_f0(lineitem, "l_orderkey", k=1024).withColumnRenamed("f0_estimate", "kmv"),
+        tidemark.tidemark_f0(lineitem, "l_orderkey"),
+        tow.tow_f2(lineitem, "l_orderkey"),
+    )
+    assert executed_plan(figures).count("FileScan parquet") == 1
+
+
+def test_exports_are_scanned_once(spark, tmp_path):
+    folder = str(tmp_path / "exports")
+    spark.range(500).selectExpr("concat('key', id % 90, ',x')").repartition(3).write.text(folder)
+    assert executed_plan(commands.run_commands(spark, folder, ["exactF0", "exactF2", "BJKST 64 3", "tidemark 5", "ToW 10 3"])).count("FileScan csv") == 1
+    assert executed_plan(commands.folder_moments(spark, folder)).count("FileScan csv") == 1

@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from freqmoments.operators import exact, kmv, tidemark, tow
 from freqmoments.plans import camera, stores
-from freqmoments.sources.store import VersionedTable, fresh_folder
+from freqmoments.sources.store import AppendLog, VersionedTable, fresh_folder
 
 
 def rows(df):
@@ -19,6 +20,16 @@ def test_versioned_table(spark):
     assert rows(table.read()) == [(2,), (3,)]
 
 
+def test_log_skips_repeats_and_refuses_another_source(spark):
+    log = AppendLog(spark, fresh_folder(spark, "test_log"), "a int")
+    batch = spark.createDataFrame([(1,)], "a int")
+    assert log.append(batch, 0, "one") and log.append(batch, 1, "one")
+    assert not log.append(batch, 1, "one")
+    with pytest.raises(ValueError, match="write to a new folder"):
+        log.append(batch, 0, "another")
+    assert log.read().count() == 2
+
+
 def test_day_counts_are_idempotent(spark, sf0001):
     reads = camera.reads(spark, sf0001)
     days = stores.read_days(reads)
