@@ -10,13 +10,9 @@ stored sketches can be merged and estimated later.  Merging is a union
 followed by the bottom-k of the union, which equals the sketch of the union
 of the inputs.
 
-Plans.  Keys are de-duplicated first (one shuffle, with map-side partial
-aggregation, so a hot key costs one row per task).  For ``k`` up to
-``spark.sql.optimizer.windowGroupLimitThreshold`` the bottom-k is a ranked
-window that Spark trims per task before its shuffle.  Above it, each trial is
-a bounded top-k (``orderBy(h).limit(2k)``) over the shared, de-duplicated
-keys: one scan feeds every trial.  Grouped sketches above the threshold are
-taken in trimmed passes of at most the threshold each (see ``bottom_k``).
+Keys are de-duplicated first (one shuffle, with map-side partial aggregation, so
+a hot key costs one row per task).  The smallest hashes are then ranked by a
+window that Spark trims in every task before its shuffle (see ``bottom_k``).
 """
 
 from __future__ import annotations
@@ -34,96 +30,34 @@ from freqmoments.operators.params import check_sizes, guard_params
 KMV_PARAMS = ("seed", "k", "trials")
 
 
-def _group_limit_threshold(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    return int(conf)
-
-
-def _buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-MAX_PASSES = 8
+#: Values that one ranked window keeps: the most for which Spark, by default, trims
+#: a window's input in every task before the shuffle.
+TRIMMED = 1000
 
 
 def bottom_k(rows: DataFrame, k, by=()) -> DataFrame:
     """Distinct ``(*by, trial, h)`` rows holding, per ``(*by, trial)``, the ``k``
-    smallest distinct ``h``.  ``rows`` may repeat values.  ``k`` is an integer or
-    an integer column (for merges of stored sketches).
-
-    Up to the window-limit threshold ``L`` the ranked window is trimmed by Spark
-    in every task before its shuffle.  For a larger integer ``k`` the bottom-k is
-    taken in passes of at most ``L`` values, each trimmed the same way: a pass
-    keeps only hashes above the largest one found so far in its group, through a
-    join with one bound row per group (broadcast by adaptive execution when it is
-    small).  Beyond ``MAX_PASSES`` passes, or for a column ``k``, a two-level
-    bucketed window is used: exact, and each group's sort is spread over many
-    tasks."""
+    smallest distinct ``h``.  ``rows`` may repeat values.  ``k`` is an integer or a
+    column that depends on ``by`` alone (for merges of stored sketches).
+
+    A ``k`` above ``TRIMMED`` is taken in two steps.  Hashes are first dealt to so
+    many buckets that a quarter of ``TRIMMED`` of the ``k`` smallest are expected in
+    each, and every bucket keeps its ``TRIMMED`` smallest.  The bucket is a hash of
+    ``h``, so the chance that one holds more than that of the ``k`` smallest is below
+    1e-270.  So no task ever sends more than ``4k + TRIMMED`` rows per group and
+    trial, and a group of any size is spread over its buckets."""
     part = [*by, "trial"]
-    limit = _group_limit_threshold(rows)
-    if isinstance(k, int) and k <= limit:
-        return _trimmed_window(rows, k, part)
-    if isinstance(k, int) and -(-k // limit) <= MAX_PASSES:
-        return _bottom_k_in_passes(rows.select(*part, "h"), k, part, limit)
-    return _bucketed_bottom_k(rows, k, part)
+    if not isinstance(k, int) or k > TRIMMED:
+        buckets = F.ceil((k if isinstance(k, Column) else F.lit(k)) * 4 / TRIMMED)
+        rows = _smallest(rows.withColumn("_bucket", F.pmod(F.xxhash64("h"), buckets)), TRIMMED, [*part, "_bucket"])
+    return _smallest(rows, k, part)
 
 
-def _trimmed_window(rows: DataFrame, k: int, part) -> DataFrame:
+def _smallest(rows: DataFrame, k, part) -> DataFrame:
     ranked = rows.withColumn("_r", F.dense_rank().over(Window.partitionBy(*part).orderBy("h")))
     return ranked.filter(F.col("_r") <= k).select(*part, "h").distinct()
 
 
-def _bottom_k_in_passes(rows: DataFrame, k: int, part, limit: int) -> DataFrame:
-    found = []
-    remaining, current = k, rows
-    while remaining > 0:
-        take = min(limit, remaining)
-        batch = _trimmed_window(current, take, part)
-        found.append(batch)
-        remaining -= take
-        if remaining > 0:
-            bound = batch.groupBy(*part).agg(F.max("h").alias("_floor"))
-            bound = bound.select(*[F.col(c).alias(f"_b_{c}") for c in part], "_floor")
-            cond = [rows[c].eqNullSafe(bound[f"_b_{c}"]) for c in part]
-            joined = rows.join(bound, cond, "inner")
-            current = joined.filter(F.col("h") > F.col("_floor")).select(*part, "h")
-    return reduce(DataFrame.unionByName, found)
-
-
-def _bucketed_bottom_k(rows: DataFrame, k, part) -> DataFrame:
-    # Level 1: bottom-k inside buckets of equal hashes; every global survivor is
-    # among its bucket's k smallest.  Level 2: bottom-k of the survivors.
-    k_col = k if isinstance(k, Column) else F.lit(k)
-    bucket = F.pmod(F.xxhash64("h"), F.lit(_buckets(rows)))
-    extra = [] if isinstance(k, int) else [k_col.alias("_k")]
-    keep_k = F.col("_k") if extra else k_col
-    level1 = rows.select(*part, "h", bucket.alias("_b"), *extra)
-    w1 = Window.partitionBy(*part, "_b").orderBy("h")
-    level1 = level1.withColumn("_r", F.dense_rank().over(w1)).filter(F.col("_r") <= keep_k)
-    survivors = level1.select(*part, "h", *(["_k"] if extra else [])).distinct()
-    w2 = Window.partitionBy(*part).orderBy("h")
-    level2 = survivors.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= keep_k)
-    return level2.select(*part, "h")
-
-
-def _bottom_k_of_candidates(cands: DataFrame, k: int) -> DataFrame:
-    """Exact bottom-k from per-trial candidate lists of the ``2k`` smallest
-    hashes of distinct keys.  Equal hashes of different keys shorten a list;
-    if a full list still held fewer than ``k`` distinct values the job fails
-    rather than return a sketch that is too small."""
-    counted = cands.groupBy("trial", "h").agg(F.count(F.lit(1)).alias("_n"))
-    trial = Window.partitionBy("trial")
-    ranked = (
-        counted.withColumn("_rows", F.sum("_n").over(trial))
-        .withColumn("_vals", F.count(F.lit(1)).over(trial))
-        .withColumn("_r", F.row_number().over(trial.orderBy("h")))
-    )
-    short = (F.col("_rows") >= 2 * k) & (F.col("_vals") < k)
-    message = F.lit("bottom-k candidate list held too many equal hashes; rerun with a larger k")
-    h = F.when(short, F.raise_error(message)).otherwise(F.col("h")).cast("bigint")
-    return ranked.filter(F.col("_r") <= k).select("trial", h.alias("h"))
-
-
 def _with_params(kept: DataFrame, seed: int, k: int, trials: int, by=()) -> DataFrame:
     return kept.select(
         *by,
@@ -150,16 +84,7 @@ def kmv_sketch(
     check_sizes(k=k, trials=trials)
     by = list(by)
     keys = key_counts(df, key, by, freq).select(*by, F.col("_k").alias("_key"))
-    if not by and k > _group_limit_threshold(df):
-        branches = [
-            keys.select(F.lit(t).cast("int").alias("trial"), key_hash(seed, t, F.col("_key")).alias("h"))
-            .orderBy("h")
-            .limit(2 * k)
-            for t in range(trials)
-        ]
-        kept = _bottom_k_of_candidates(reduce(DataFrame.unionByName, branches), k)
-    else:
-        kept = bottom_k(hashed_trials(keys, "_key", trials, seed, by), k, by)
+    kept = bottom_k(hashed_trials(keys, "_key", trials, seed, by), k, by)
     return _with_params(kept, seed, k, trials, by)
 
 
@@ -173,14 +98,8 @@ def kmv_merge(*sketches: DataFrame, by=(), k: int | None = None) -> DataFrame:
     rows = reduce(DataFrame.unionByName, [s.select(*by, *KMV_PARAMS, "trial", "h") for s in sketches])
     if k is not None:
         check_sizes(k=k)
-    keyed = rows.withColumn("_g", F.struct(*KMV_PARAMS)).select(*by, "_g", "trial", "h", F.col("k"))
-    part = [*by, "_g", "trial"]
-    if k is not None and k <= _group_limit_threshold(rows):
-        kept = _trimmed_window(keyed, k, part)
-    else:
-        # Every input already holds at most k hashes per trial, so the merge
-        # sorts sketch-sized data; the bucketed window spreads it over tasks.
-        kept = _bucketed_bottom_k(keyed, k if k is not None else F.col("k"), part)
+    keyed = rows.select(*by, F.struct(*KMV_PARAMS).alias("_g"), "trial", "h")
+    kept = bottom_k(keyed, F.col("_g.k") if k is None else k, [*by, "_g"])
     merged = kept.select(*by, *[F.col("_g")[p].alias(p) for p in KMV_PARAMS], "trial", "h")
     return guard_params(merged, KMV_PARAMS, by, **({} if k is None else {"k": k}))
 

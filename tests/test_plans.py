@@ -37,16 +37,16 @@ def test_one_scan_and_no_python(lineitem, build):
     assert "PythonEval" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_bottom_k_is_bounded_on_both_sides_of_the_threshold(lineitem):
-    small = executed_plan(kmv.kmv_sketch(lineitem, "l_orderkey", k=256))
-    assert "WindowGroupLimit" in small
-    large = executed_plan(kmv.kmv_sketch(lineitem, "l_orderkey", k=1024))
-    assert "TakeOrderedAndProject" in large and "ReusedExchange" in large
-
-
-def test_grouped_small_k_uses_group_limit(lineitem):
-    plan = executed_plan(kmv.kmv_sketch(lineitem, "l_orderkey", k=256, by=["l_linenumber"]))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("k", [256, 1024, 20_000])
+@pytest.mark.parametrize("by", [[], ["l_linenumber"]])
+def test_bottom_k_is_trimmed_before_its_shuffle(spark, lineitem, k, by):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(kmv.kmv_sketch(lineitem, "l_orderkey", k=k, by=by))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "WindowGroupLimit" in plan and "Join" not in plan
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_filters_reach_the_scan(lineitem):

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 import pytest
@@ -210,3 +211,15 @@ def test_estimating_from_an_unequal_merge_fails(keys, kind, other):
     with pytest.raises(Exception, match="cannot merge"):
         estimate_of_merge(keys, kind, **other).collect()
     assert len(estimate_of_merge(keys, kind).collect()) == 1
+
+
+@pytest.mark.parametrize("k", [1, 1000, 1001, 2500])
+def test_bottom_k_equals_a_sort(spark, k):
+    pick = random.Random(k)
+    values = {(g, t): [pick.randrange(5000 * size) * 7 for _ in range(size)] for g, size in (("a", 9000), (None, 1200), ("c", 3)) for t in (0, 1)}
+    rows = spark.createDataFrame([(g, t, h, k) for (g, t), hs in values.items() for h in hs + hs[:50]], "g string, trial int, h long, k int")
+    for limit, by in ((k, ["g"]), (F.col("k"), ["g", "k"])):
+        found = {}
+        for row in kmv.bottom_k(rows, limit, by).collect():
+            found.setdefault((row.g, row.trial), []).append(row.h)
+        assert {key: sorted(hs) for key, hs in found.items()} == {key: sorted(set(hs))[:k] for key, hs in values.items()}
