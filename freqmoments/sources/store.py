@@ -39,7 +39,8 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
 
 
 class VersionedTable:
-    """A table stored as numbered versions with a commit log."""
+    """A table stored as numbered versions with a commit log.  A version either
+    replaces the one before (``commit``) or adds rows to it (``append``)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -53,7 +54,7 @@ class VersionedTable:
             return None
 
     def latest(self) -> tuple[int, str, dict] | None:
-        """``(version, folder, meta)`` of the latest commit, or None."""
+        """``(version, folder, meta)`` of the latest version, or None."""
         log = self._log()
         if log is None:
             return None
@@ -62,12 +63,17 @@ class VersionedTable:
             return None
         return int(row[0]["version"]), row[0]["folder"], json.loads(row[0]["meta"] or "{}")
 
+    def folders(self) -> list[str]:
+        """The folders that make up the latest version."""
+        head = self.latest()
+        return [] if head is None else [*head[2].get("added_to", []), head[1]]
+
     def read(self) -> DataFrame:
         """The latest committed state; empty when nothing is committed."""
-        head = self.latest()
-        if head is None:
+        folders = self.folders()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head[1])
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def commit(self, df: DataFrame, meta: dict | None = None) -> int:
         """Write ``df`` as the next version and log it; returns the version."""
@@ -79,6 +85,11 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
         return version
 
+    def append(self, df: DataFrame, meta: dict | None = None) -> int:
+        """Adds the rows of ``df`` in a new version that keeps those stored before.
+        ``commit`` the table's content now and then, so that its parts stay few."""
+        return self.commit(df, {**(meta or {}), "added_to": self.folders()})
+
 
 class AppendLog:
     """An append-only table: each committed batch is a fresh folder recorded in
