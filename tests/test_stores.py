@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from freqmoments.operators import exact, kmv, tidemark, tow
@@ -37,24 +38,42 @@ def test_day_counts_are_idempotent(spark, sf0001):
     assert stores.add_day_counts(spark, reads, path, days[1::2]) == days[1::2]
     assert stores.add_day_counts(spark, reads, path, days) == days[0::2]
     assert stores.add_day_counts(spark, reads, path, days[:3]) == []
-    stored = VersionedTable(spark, path, stores.FREQ_SCHEMA).read()
+    stored = stores.summed(VersionedTable(spark, path, stores.FREQ_SCHEMA).read())
     assert rows(stored) == rows(exact.key_frequencies(reads, "plate", name="plate"))
 
 
-def test_fold_files_resumes_and_skips(spark, sf0001, tmp_path):
+def test_day_counts_are_summed_up_now_and_then(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS", 3)
+    reads = camera.reads(spark, sf0001)
+    days = stores.read_days(reads)[:7]
+    table = VersionedTable(spark, fresh_folder(spark, "test_parts"), stores.FREQ_SCHEMA)
+    parts = []
+    for day in days:
+        stores.add_day_counts(spark, reads, table.path, [day])
+        parts.append(len(table.folders()))
+    assert parts == [1, 2, 3, 1, 2, 3, 1]
+    some = camera.with_read_day(reads).filter(F.col("read_day").cast("string").isin(days))
+    assert rows(stores.summed(table.read())) == rows(exact.key_frequencies(some, "plate", name="plate"))
+
+
+def test_fold_files_resumes_after_the_last_stored_file(spark, sf0001, tmp_path):
     tickets = spark.read.parquet(f"{sf0001}/tickets.parquet")
-    names = sorted(r["source_file"] for r in tickets.select("source_file").distinct().collect())
+    tickets = tickets.withColumn("part", F.pmod("summons_id", F.lit(6)))
     deliveries = []
-    for name in names:
-        path = str(tmp_path / name)
-        tickets.filter(F.col("source_file") == name).coalesce(1).write.parquet(path)
-        deliveries.append((name, path))
+    for part in range(6):
+        deliveries.append((f"file-{part}", str(tmp_path / f"file-{part}")))
+        tickets.filter(F.col("part") == part).write.parquet(deliveries[-1][1])
     state = fresh_folder(spark, "test_fold")
-    assert stores.fold_files(spark, deliveries[:5], state, files_per_commit=2) == 5
-    assert stores.fold_files(spark, deliveries, state, files_per_commit=16) == len(names) - 5
+    unreadable = [*deliveries[:2], ("file-2", str(tmp_path / "missing")), *deliveries[3:]]
+    with pytest.raises(AnalysisException):
+        stores.fold_files(spark, unreadable, state, at_once=1)
+    stored = stores.file_sketches(spark, state).filter("kind = 'file'")
+    assert {"file-0", "file-1"} <= {r["file"] for r in stored.collect()}
+    left = 6 - stored.count()
+    assert stores.fold_files(spark, deliveries, state) == left > 0
     assert stores.fold_files(spark, deliveries, state) == 0
     got = {r["method"]: r for r in stores.folded_estimates(spark, state).collect()}
-    assert {r["files"] for r in got.values()} == {len(names)}
+    assert {r["files"] for r in got.values()} == {6}
     assert got["bjkst"]["estimate"] == kmv.bjkst_f0(tickets, "plate").first()["f0_estimate"]
     assert got["tidemark"]["estimate"] == tidemark.tidemark_f0(tickets, "plate").first()["f0_estimate"]
     assert got["tow"]["estimate"] == float(tow.tow_f2(tickets, "plate").first()["f2_estimate"])
