@@ -4,7 +4,6 @@ from freqmoments.functions.hashing import (
     HASH_BITS,
     HASH_SPACE,
     MAX_HASH,
-    hash_bit,
     key_hash,
     key_text,
     trailing_zeros,
@@ -16,7 +15,6 @@ __all__ = [
     "HASH_SPACE",
     "MAX_HASH",
     "floor_div",
-    "hash_bit",
     "key_hash",
     "key_text",
     "median_of_sorted",

@@ -47,8 +47,3 @@ def trailing_zeros(h: Column) -> Column:
     """Number of trailing zero bits of a 60-bit hash; 60 for a hash of 0."""
     lowest_bit = h.bitwiseAND(-h)
     return F.when(h == 0, F.lit(HASH_BITS)).otherwise(F.bit_count(lowest_bit - 1)).cast("int")
-
-
-def hash_bit(h: Column, bit: Column) -> Column:
-    """Bit ``bit`` (0 = lowest) of ``h`` as 0 or 1."""
-    return F.bit_get(h, bit).cast("bigint")

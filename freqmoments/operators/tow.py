@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import hash_bit, key_hash, key_text
+from freqmoments.functions.hashing import key_hash, key_text
 from freqmoments.functions.stats import floor_div, sorted_values
 from freqmoments.operators.exact import MOMENT_TYPE, key_counts
 from freqmoments.operators.params import check_sizes, guard_params
@@ -45,15 +45,12 @@ def tow_counters(freqs: DataFrame, key, freq, cells: int, seed, by=()) -> DataFr
         F.explode(F.sequence(F.lit(0), F.lit(words - 1))).alias("_w"),
     )
     x = x.select(*by, "_f", "_w", key_hash(seed, F.col("_w"), F.col("_key")).alias("_h"))
-    bits = min(SIGNS_PER_HASH, cells)
-    sums = x.groupBy(*by, "_w").agg(
-        F.sum("_f").alias("_total"),
-        *[F.sum(F.col("_f") * hash_bit(F.col("_h"), F.lit(b))).alias(f"_s{b}") for b in range(bits)],
-    )
-    per_bit = F.explode(F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"_s{b}").alias("s")) for b in range(bits)]))
-    cellwise = sums.select(*by, "_w", "_total", per_bit.alias("_p"))
-    cell = (F.col("_w") * SIGNS_PER_HASH + F.col("_p.b")).cast("int")
-    z = (F.col("_total") - F.lit(2) * F.col("_p.s")).cast("bigint")
+    # As SQL text, the sums of all bits are one call to Spark instead of hundreds.
+    sums_of_bits = ", ".join(f"sum(_f * bit_get(_h, {b}))" for b in range(min(SIGNS_PER_HASH, cells)))
+    sums = x.groupBy(*by, "_w").agg(F.sum("_f").alias("_total"), F.expr(f"array({sums_of_bits})").alias("_sums"))
+    cellwise = sums.select(*by, "_w", "_total", F.posexplode("_sums").alias("_b", "_s"))
+    cell = (F.col("_w") * SIGNS_PER_HASH + F.col("_b")).cast("int")
+    z = (F.col("_total") - F.lit(2) * F.col("_s")).cast("bigint")
     return cellwise.select(*by, cell.alias("cell"), z.alias("z")).filter(F.col("cell") < cells)
 
 
