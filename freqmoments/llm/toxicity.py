@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqmoments.llm.frames import labelled_sample
+from freqmoments.llm.frames import labelled_sample, settled
 
 #: Look-alikes and the letters they are read as. l, 1 and i become one letter.
 LOOKALIKES = dict(zip("l1|034579@$аеорсухіѕјԁӏкмтвнαοειυνκτρ", "iiioeastgasaeopcyxisjdikmtbhaoeiuvktp", strict=True))
@@ -37,6 +37,8 @@ SAMPLE = 12_000
 LENGTHS = range(4, 11)
 #: Places of a term in one text that count, at most: one text can't make a term.
 REPEATS = 3
+#: What is counted of a term: its places in clean and in toxic texts, and the toxic texts that hold it.
+COUNTS = ("clean", "toxic", "toxic_texts")
 #: How surprising a term's share of places in toxic texts must be, in nats.
 SURPRISE = 20.0
 #: Least weight of a term: the logarithm of how much more toxic texts use it.
@@ -114,17 +116,37 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lexicon:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = Counter(), Counter()
+            clean, toxic, texts = Counter(), Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                counts[label].update(candidates(text))
-            terms = list(counts[0].keys() | counts[1].keys())
-            yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+                places = candidates(text)
+                (toxic if label else clean).update(places)
+                texts.update(places.keys() if label else ())
+            terms = list(clean.keys() | toxic.keys())
+            yield pd.DataFrame({"term": terms} | {name: [c[t] for t in terms] for name, c in zip(COUNTS, (clean, toxic, texts))})
 
     sample = labelled_sample(docs, labels, "toxic", rows).withColumn("wording", wording("text")).dropDuplicates(["wording", "label"])
-    found = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    # The empty term stands for all texts. Terms of few places can't be surprising.
-    table = found.where("toxic > 9 and 2 * toxic > clean or term = ''").toPandas().set_index("term")
-    return choose({t: (int(r.clean), int(r.toxic)) for t, r in table.iterrows()})
+    counted = sample.mapInPandas(count, ", ".join(["term string", *(f"{name} long" for name in COUNTS)]))
+    found = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    return choose([tuple(r) for r in telling(settled(found)).collect()])
+
+
+def telling(counts: DataFrame) -> DataFrame:
+    """`term`, `surprise` and `weight` of the terms in `counts` that toxic texts hold
+    far more often than others, however few of the texts are toxic. A term of one
+    toxic text alone could be its subject, so it takes two.
+
+    `counts` has the columns `COUNTS` and is read twice: pass a stored table.
+    """
+    texts = counts.where("term = ''").first()  # the empty term stands for all texts
+    clean, toxic = (texts["clean"], texts["toxic"]) if texts else (0, 0)
+    if not clean or not toxic:
+        return counts.select("term", F.lit(0.0).alias("surprise"), F.lit(0.0).alias("weight")).limit(0)
+    base, share = toxic / (clean + toxic), F.col("toxic") / (F.col("clean") + F.col("toxic"))
+    in_clean = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    surprise = F.col("toxic") * F.log(share / base) + in_clean
+    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    scored = counts.where("term != '' and toxic_texts > 1").select("term", surprise.alias("surprise"), weight.alias("weight"))
+    return scored.where((F.col("surprise") >= SURPRISE) & (F.col("weight") >= LEAST_WEIGHT))
 
 
 def candidates(text: str) -> dict[str, int]:
@@ -145,19 +167,12 @@ def least_pair(text: str) -> int:
     return min(xxhash.xxh64_intdigest(f"{a} {b}") for a, b in zip(["", *words], words)) >> 1
 
 
-def choose(counts: dict[str, tuple[int, int]]) -> Lexicon:
-    """The most telling terms, none of which begins another, and common insults."""
-    clean, toxic = counts.get("", (0, 0))
-    ranked = []
-    for term, (c, t) in counts.items():
-        if term and clean and toxic:
-            share, base = t / (c + t), toxic / (clean + toxic)
-            surprise = t * np.log(share / base) + (c * np.log((1 - share) / (1 - base)) if c else 0)
-            weight = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
-            if surprise >= SURPRISE and weight >= LEAST_WEIGHT:
-                ranked.append((surprise, term[-1] != " ", len(term), term, float(weight)))
+def choose(found: list[tuple[str, float, float]]) -> Lexicon:
+    """The most surprising of the terms, surprises and weights in `found`, none of which
+    begins another, and common insults."""
+    ranked = sorted(found, key=lambda f: (f[1], f[0][-1] != " ", len(f[0]), f[0]), reverse=True)
     chosen: dict[str, float] = {}
-    for term, weight in [(r[3], r[4]) for r in sorted(ranked, reverse=True)] + [(fold(t), COMMON_WEIGHT) for t in COMMON]:
+    for term, weight in [(term, weight) for term, _, weight in ranked] + [(fold(t), COMMON_WEIGHT) for t in COMMON]:
         if not any(term.startswith(other) or other.startswith(term) for other in chosen):
             chosen[term] = weight
     return Lexicon(tuple(chosen.items()))

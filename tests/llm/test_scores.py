@@ -51,6 +51,22 @@ def test_without_labels_documents_stay(spark):
     assert docs.limit(0).select(toxicity.score(F.col("text"), lexicon)).count() == 0
 
 
+def test_terms_where_few_texts_are_toxic(spark):
+    """One text in 50 is toxic (made up, like its insult), and more of the clean ones quote the insult."""
+    pick = random.Random(3)
+    word = lambda: "".join(pick.choice("aeioubcdlmnrst") for _ in range(9))
+    docs = [(i, " ".join([word() for _ in range(20)] + ["grobnik"] * (i % 50 == 0 or i % 15 == 1))) for i in range(1500)]
+    labels = [(i, int(i % 50 == 0)) for i in range(1500)]
+    lexicon = toxicity.learn(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert any("grobnik ".startswith(term) for term, _ in lexicon.terms)
+
+
+def test_one_text_makes_no_term(spark):
+    counts = [("", 11990, 10, 10), ("vumpel ", 0, 3, 1), ("grobnik ", 0, 3, 3), ("word ", 11000, 9, 9), ("clean ", 500, 0, 0)]
+    found = toxicity.telling(spark.createDataFrame(counts, "term string, clean long, toxic long, toxic_texts long"))
+    assert [r.term for r in found.collect()] == ["grobnik "]
+
+
 def test_folding_exceptions_and_length():
     lexicon = toxicity.Lexicon(((toxicity.fold("loser"), 5.0), (toxicity.fold("ass") + " ", 5.0)), (toxicity.fold("sore loser"),))
     score = lambda text: toxicity.score_text(text, lexicon)
