@@ -33,8 +33,8 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "stupid quest
 
 #: Labelled documents that a lexicon is learned from, at most.
 SAMPLE = 12_000
-#: Lengths of word beginnings that may become terms.
-LENGTHS = range(4, 11)
+#: Lengths of word beginnings that may become terms. Whole words may have any length.
+LENGTHS = range(3, 11)
 #: Places of a term in one text that count, at most: one text can't make a term.
 REPEATS = 3
 #: What is counted of a term: its places in clean and in toxic texts, and the toxic texts that hold it.
@@ -154,9 +154,9 @@ def candidates(text: str) -> dict[str, int]:
     beginnings, and once the empty term."""
     places = Counter({"": 1})
     for word, count in Counter(re.findall(r"[^\W_]+", fold(text))).items():
-        if len(word) >= LENGTHS[0]:
-            places[word + " "] += count
-            for length in LENGTHS[: len(word) - LENGTHS[0] + 1]:
+        places[word + " "] += count
+        for length in LENGTHS:
+            if length <= len(word):
                 places[word[:length]] += count
     return {term: min(count, REPEATS) for term, count in places.items()}
 

@@ -61,6 +61,19 @@ def test_terms_where_few_texts_are_toxic(spark):
     assert any("grobnik ".startswith(term) for term, _ in lexicon.terms)
 
 
+def test_short_insults_are_learned(spark):
+    """The only insults (made up) are a word of two letters and the first three of longer ones."""
+    pick = random.Random(4)
+    word = lambda letters: "".join(pick.choice(letters) for _ in range(6))
+    insult = lambda i: "zu" if i % 2 else "vyx" + word("aeioubcdlmnrst")
+    docs = [(i, " ".join([word("aeioubcdlmnrst") for _ in range(20)] + [insult(i // 5)] * 2 * (i % 5 == 0))) for i in range(600)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    lexicon = toxicity.learn(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
+    assert {"zu ", "vyx"} <= {term for term, _ in lexicon.terms}
+    found = docs.select("doc_id", toxicity.score(F.col("text"), lexicon).alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 5 == 0) for r in found)
+
+
 def test_one_text_makes_no_term(spark):
     counts = [("", 11990, 10, 10), ("vumpel ", 0, 3, 1), ("grobnik ", 0, 3, 3), ("word ", 11000, 9, 9), ("clean ", 500, 0, 0)]
     found = toxicity.telling(spark.createDataFrame(counts, "term string, clean long, toxic long, toxic_texts long"))
