@@ -46,6 +46,9 @@ LEAST_WEIGHT = 2.0
 #: Weight that makes a short text score 1 - 1/e, and how much more each word of it asks for.
 BASE, PER_WORD = 4.5, 0.01
 
+#: Odd factors that each put hashes in another order: 8 groups of 4.
+MIXES = np.random.default_rng(0).integers(2**63, size=(8, 4), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 FOLD = {ord(a): b for a, b in LOOKALIKES.items()}
 FOLD |= {0xFEE0 + c: FOLD.get(c, chr(c)) for c in range(0x21, 0x7F)}  # full-width forms
 
@@ -110,10 +113,6 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lexicon:
     would look telling. Without enough labels the common insults remain.
     """
 
-    @F.pandas_udf("long")
-    def wording(texts: pd.Series) -> pd.Series:
-        return texts.map(least_pair)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             clean, toxic, texts = Counter(), Counter(), Counter()
@@ -124,7 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lexicon:
             terms = list(clean.keys() | toxic.keys())
             yield pd.DataFrame({"term": terms} | {name: [c[t] for t in terms] for name, c in zip(COUNTS, (clean, toxic, texts))})
 
-    sample = labelled_sample(docs, labels, "toxic", rows).withColumn("wording", wording("text")).dropDuplicates(["wording", "label"])
+    sample = without_copies(labelled_sample(docs, labels, "toxic", rows))
     counted = sample.mapInPandas(count, ", ".join(["term string", *(f"{name} long" for name in COUNTS)]))
     found = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in COUNTS))
     return choose([tuple(r) for r in telling(settled(found)).collect()])
@@ -161,10 +160,28 @@ def candidates(text: str) -> dict[str, int]:
     return {term: min(count, REPEATS) for term, count in places.items()}
 
 
-def least_pair(text: str) -> int:
-    """The least hash of two words in a row: near copies mostly share it."""
+def without_copies(examples: DataFrame) -> DataFrame:
+    """`examples` with one row of those that have the same `label` and nearly the same `text`."""
+
+    @F.pandas_udf("array<long>")
+    def wording(texts: pd.Series) -> pd.Series:
+        return texts.map(wordings)
+
+    rows = settled(examples.select("*", F.monotonically_increasing_id().alias("row"), wording("text").alias("wordings")))
+    first = rows.select("row", "label", F.explode("wordings").alias("wording")).groupBy("label", "wording").agg(F.min("row").alias("row"))
+    return rows.join(first.groupBy("row").count().where(F.col("count") == len(MIXES)), "row", "left_semi")
+
+
+def wordings(text: str) -> list[int]:
+    """For each row of `MIXES`, a hash of the word pairs that come first in its orders.
+
+    Two texts that share most pairs nearly always have one hash in common; a few
+    shared pairs, however frequent, don't suffice.
+    """
     words = text.lower().split() + [""]
-    return min(xxhash.xxh64_intdigest(f"{a} {b}") for a, b in zip(["", *words], words)) >> 1
+    pairs = np.array([xxhash.xxh64_intdigest(f"{a} {b}") for a, b in zip(["", *words], words)], np.uint64)
+    least = np.array([[(pairs * mix).min() for mix in mixes] for mixes in MIXES])
+    return [xxhash.xxh64_intdigest(some.tobytes(), seed) >> 1 for seed, some in enumerate(least)]
 
 
 def choose(found: list[tuple[str, float, float]]) -> Lexicon:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import xxhash
 from freqmoments.llm import frames, quality, toxicity
 from pyspark.sql import functions as F
 
@@ -74,6 +75,20 @@ def test_short_insults_are_learned(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 5 == 0) for r in found)
 
 
+def test_only_near_copies_count_once(spark):
+    """Made-up texts: all share one pair of words, that with the least hash of many."""
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choice("aeioubcdlmnrst") for _ in range(9))
+    shared = min((f"{word()} {word()}" for _ in range(50_000)), key=xxhash.xxh64_intdigest)
+    docs = [(i, " ".join([shared] + [word() for _ in range(40)] + ["grobnik"] * (i % 5 == 0))) for i in range(300)]
+    copied = [word() for _ in range(100)] + ["vumpel"]
+    docs += [(5 * i, " ".join([*copied[:i], word(), *copied[i + 1 :]])) for i in range(60, 100)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")).distinct()
+    terms = [term for term, _ in toxicity.learn(docs, labels).terms]
+    assert any("grobnik ".startswith(term) for term in terms) and not any("vumpel ".startswith(term) for term in terms)
+
+
 def test_one_text_makes_no_term(spark):
     counts = [("", 11990, 10, 10), ("vumpel ", 0, 3, 1), ("grobnik ", 0, 3, 3), ("word ", 11000, 9, 9), ("clean ", 500, 0, 0)]
     found = toxicity.telling(spark.createDataFrame(counts, "term string, clean long, toxic long, toxic_texts long"))
