@@ -25,11 +25,19 @@ from freqmoments.llm.frames import labelled_sample, settled
 
 #: Look-alikes and the letters they are read as. l, 1 and i become one letter.
 LOOKALIKES = dict(zip("l1|034579@$аеорсухіѕјԁӏкмтвнαοειυνκτρ", "iiioeastgasaeopcyxisjdikmtbhaoeiuvktp", strict=True))
-#: Insults that count even where no labels teach them.
-COMMON = ("idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting", "imbecile", "dumbass")
+#: Profanity, personal insults and slurs that count even where no labels teach them.
+#: Words that are harmless in another of the languages, as "retard" in French, are left to labels.
+COMMON = (
+    "fuck", "motherfuck", "shit ", "shithead", "shitty ", "bullshit", "asshole", "arsehole", "dumbass", "jackass", "bastard", "bitch",
+    "cunt", "cocksuck", "dickhead", "douchebag", "twat ", "wanker", "whore", "scumbag", "idiot", "imbecil", "imbécil", "moron", "cretin",
+    "stupid", "halfwit", "dimwit", "loser", "nigger", "nigga", "faggot", "kikes ", "spic ", "chink ", "gook ", "paki ", "wetback", "raghead",
+    "towelhead", "tranny", "arschloch", "wichser", "hurensohn", "fotze", "schlampe", "missgeburt", "drecksau", "vollidiot", "kanake",
+    "connard", "connasse", "salope", "encul", "pétasse", "fils de pute", "bougnoul", "youpin", "gilipollas", "pendejo", "cabrón", "maricón",
+    "hijo de puta", "hija de puta", "malparido", "sudaca",
+)
 COMMON_WEIGHT = 3.0
 #: Phrases in which a term is harmless.
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "stupid question", "idiot proof", "sore loser")
+EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "stupid question", "idiot proof", "sore loser", "chink in the")
 
 #: Labelled documents that a lexicon is learned from, at most.
 SAMPLE = 12_000

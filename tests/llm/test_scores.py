@@ -95,6 +95,15 @@ def test_one_text_makes_no_term(spark):
     assert [r.term for r in found.collect()] == ["grobnik "]
 
 
+def test_common_abuse_counts_without_labels():
+    """Sentences made up for the test."""
+    lexicon = toxicity.choose([])
+    abusive = ["shut up, you fucking b1tch", "du Arschloch, du Hurensohn", "connard, fils de pute", "eres un gilipollas, cabrón"]
+    harmless = ["a chink in the armour", "le train a du retard, un retard de dix minutes", "a spicy dish and a trash can", "the word assess"]
+    assert all(toxicity.score_text(text, lexicon) >= 0.7 for text in abusive)
+    assert all(toxicity.score_text(text, lexicon) == 0 for text in harmless)
+
+
 def test_folding_exceptions_and_length():
     lexicon = toxicity.Lexicon(((toxicity.fold("loser"), 5.0), (toxicity.fold("ass") + " ", 5.0)), (toxicity.fold("sore loser"),))
     score = lambda text: toxicity.score_text(text, lexicon)
