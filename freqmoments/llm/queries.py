@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqmoments.llm import frames, licences, neighbours, packing, quality, sharding, simhash, token_files, tokens, toxicity, tree
+from freqmoments.llm import filter_audit, frames, language_model, licences, neighbours, packing, quality, sharding, simhash, token_files, tokens, toxicity, tree
 
 #: Shards that documents go to.
 SHARDS = 8
@@ -111,3 +111,15 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write(table(spark, folder, "documents"), files, vocabulary(), END)
     found = token_files.read(spark, files)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is, by word counts and by an attention model that both
+    learn from six sevenths of the documents."""
+    kept = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return language_model.score(table(spark, folder, "documents"), kept, vocabulary())
+
+
+def filter_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from the documents of each language, in every order of the filters."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
