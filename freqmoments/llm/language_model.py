@@ -21,7 +21,7 @@ from freqmoments.llm.tree import in_steps
 
 #: Words that every task may know the counts of. A word is common if it holds more than one
 #: part in so many of all tokens, so there can't be more; the counts of others are joined.
-COMMON = 50_000
+COMMON = 500_000
 #: Passes in which the attention is trained, each over another part of the texts. After each,
 #: the weights that the tasks came to are averaged.
 ROUNDS = 3
@@ -141,7 +141,7 @@ def score(docs: DataFrame, training: Column, path: str) -> DataFrame:
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     total, distinct = total + ends, distinct + bool(ends)
     is_common = F.col("count") * COMMON > total
-    common = {bytes(word): n for word, n in counts.where(is_common).collect()}
+    common = {bytes(word): log10(n + 1) for word, n in counts.where(is_common).collect()}
     size = tokens.load(path).get_vocab_size() + 1
 
     @F.pandas_udf("n_tokens long, n_known long, logs double, others array<binary>, times array<int>, ids binary")
@@ -153,9 +153,9 @@ def score(docs: DataFrame, training: Column, path: str) -> DataFrame:
                 n, known, logs, others = 1, int(ends > 0), log10(ends + 1), {}
                 for word, times in Counter(words_of(text)).items():
                     n += times
-                    if count := common.get(word):
+                    if log := common.get(word):
                         known += times
-                        logs += times * log10(count + 1)
+                        logs += times * log
                     else:
                         others[word] = times
                 rows.append((n, known, logs, list(others), list(others.values()), tokens.encoder(path).encode(text or "") + end))
