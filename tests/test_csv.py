@@ -20,6 +20,13 @@ def test_edge_export_keys(spark, tmp_path):
     assert sorted(keys, key=repr) == sorted(EDGE_KEYS, key=repr)
 
 
+def test_lines_of_spaces_are_keys(spark, tmp_path):
+    path = write(tmp_path, "  \n\t\n\n  ,NY\n \t \r\n\r\nAB1\n")
+    keys = [r["key"] for r in csv_key_scan(spark, path).collect()]
+    assert sorted(keys) == sorted(["  ", "\t", "  ", " \t ", "AB1"])
+    assert commands.exact_f2_command(spark, path).first()["f2"] == Decimal(7)
+
+
 def test_edge_export_commands(spark, tmp_path):
     path = write(tmp_path, EDGE_CSV)
     assert commands.exact_f0_command(spark, path).first()["f0"] == 8

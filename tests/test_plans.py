@@ -68,5 +68,5 @@ def test_all_sketches_of_a_column_share_one_scan(lineitem):
 def test_exports_are_scanned_once(spark, tmp_path):
     folder = str(tmp_path / "exports")
     spark.range(500).selectExpr("concat('key', id % 90, ',x')").repartition(3).write.text(folder)
-    assert executed_plan(commands.run_commands(spark, folder, ["exactF0", "exactF2", "BJKST 64 3", "tidemark 5", "ToW 10 3"])).count("FileScan csv") == 1
-    assert executed_plan(commands.folder_moments(spark, folder)).count("FileScan csv") == 1
+    assert executed_plan(commands.run_commands(spark, folder, ["exactF0", "exactF2", "BJKST 64 3", "tidemark 5", "ToW 10 3"])).count("FileScan text") == 1
+    assert executed_plan(commands.folder_moments(spark, folder)).count("FileScan text") == 1
