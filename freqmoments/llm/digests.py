@@ -1,10 +1,12 @@
 """Similarity digests of documents from their improbable features.
 
-Every 64-byte window of a text has an entropy. Windows whose entropy is rare in
-the corpus are the telling ones: a window is a feature if it is the rarest in
-enough runs of 64 windows (Roussev, 2010). Features go into a chain of Bloom
-filters, and two digests are compared by the bits that their filters share
-beyond what chance gives.
+Every window of a text has an entropy. Windows whose entropy is rare in the corpus
+are the telling ones: a window is a feature if it is the rarest in enough runs of
+windows (Roussev, 2010). Features go into a chain of Bloom filters, and two digests
+are compared by the bits that their filters share beyond what chance gives.
+
+Shorter texts have shorter runs, and so more features for their length. A feature of
+long runs is one of shorter runs too, so texts on either side of a step still agree.
 """
 
 from __future__ import annotations
@@ -16,25 +18,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 64
-#: Runs in which a window must be the rarest to become a feature.
-POPULAR = 16
-#: Bytes of shorter texts count this often in a row, so that a window spans a word and not the text.
-SHORT, STRETCH = 320, 8
-#: Still shorter ones are also repeated up to this length, in bytes.
-SHORTEST = 4 * WINDOW
+#: Bytes in a window.
+WINDOW = 16
+#: Windows in a run, and from how many bytes of text on. A feature is the rarest in a quarter as many runs.
+RUNS = {8: 0, 16: 256, 32: 512, 64: 1024}
 #: Bits of a filter, bits set by one feature, and features in a filter.
 FILTER_BITS, FEATURE_BITS, FILTER_FEATURES = 2048, 5, 160
 #: Bytes looked at together.
 BLOCK = 131_072
 #: Pairs of equal bytes that a window can hold, at most.
 MOST_PAIRS = WINDOW * (WINDOW - 1) // 2
+#: Bytes from a text's beginning that follow its end, so that a window and a run start at every byte.
+AGAIN = WINDOW + max(RUNS) - 2
 
 
 def equal_pairs(data: np.ndarray) -> np.ndarray:
     """For each window, how many pairs of its bytes are equal.
 
-    This is its collision entropy in another scale: -log2((64 + 2 pairs) / 64**2).
+    This is its collision entropy in another scale: -log2((16 + 2 pairs) / 16**2).
     """
     ahead, behind = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for shift in range(1, WINDOW):
@@ -47,21 +48,16 @@ def equal_pairs(data: np.ndarray) -> np.ndarray:
 
 
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in a row, short ones drawn out, and where each starts (and the last ends)."""
-    texts = [draw_out(t) if len(t) < SHORT else t for t in texts]
-    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-
-
-def draw_out(text: bytes) -> bytes:
-    long = np.repeat(np.frombuffer(text, np.uint8), STRETCH).tobytes()
-    return long * -(-SHORTEST // len(long))
+    """Texts in a row, each followed by its beginning, and where each starts (and the last ends)."""
+    rings = [t + (t * (AGAIN // len(t) + 1))[:AGAIN] for t in texts]
+    return np.frombuffer(b"".join(rings), np.uint8), np.cumsum([0, *map(len, rings)])
 
 
 def groups(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about `BLOCK` bytes together."""
     low, size = 0, 0
     for at, text in enumerate(texts):
-        size += max(len(text), SHORTEST)
+        size += len(text) + AGAIN
         if size >= BLOCK:
             yield low, at + 1
             low, size = at + 1, 0
@@ -96,18 +92,26 @@ def rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def features(data: np.ndarray, starts: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the 64-bit hash of each feature, in order of place."""
-    places = np.arange(len(data) - WINDOW + 1)
-    rarest = rank[equal_pairs(data)] << 40 | places
-    for step in (1, 2, 4, 8, 16, 32):
-        rarest = np.minimum(rarest[:-step], rarest[step:])
-    # Runs that cross into the next text don't count.
-    text_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    inside = text_of[: len(rarest)] == text_of[2 * WINDOW - 2 :]
-    at, runs = np.unique(rarest[inside] & (1 << 40) - 1, return_counts=True)
+    rarest = rank[equal_pairs(data)] << 40 | np.arange(len(data) - WINDOW + 1)
+    sizes = np.diff(starts) - AGAIN
+    length = np.array(list(RUNS))[np.searchsorted(list(RUNS.values()), sizes, side="right") - 1]
+    text_of = np.repeat(np.arange(len(sizes)), sizes + AGAIN)
+    own_start = np.arange(len(data)) - starts[text_of] < sizes[text_of]
+    at, runs, covered = [], [], 1
+    for run in RUNS:
+        while covered < run:
+            rarest = np.minimum(rarest[:-covered], rarest[covered:])
+            covered *= 2
+        chosen = (own_start & (length == run)[text_of])[: len(rarest)]
+        places, count = np.unique(rarest[chosen] & (1 << 40) - 1, return_counts=True)
+        at.append(places)
+        runs.append(count)
+    order = np.argsort(np.concatenate(at))
+    at, runs = np.concatenate(at)[order], np.concatenate(runs)[order]
     own = text_of[at]
-    most = np.zeros(len(starts) - 1, np.int64)
+    most = np.zeros(len(sizes), np.int64)
     np.maximum.at(most, own, runs)
-    chosen = at[runs >= np.minimum(POPULAR, most[own])]
+    chosen = at[runs >= np.minimum(length[own] // 4, most[own])]
     words = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen].copy().view("<u8")
     state = np.zeros(len(chosen), np.uint64)
     for word in words.T:

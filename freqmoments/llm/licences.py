@@ -1,13 +1,16 @@
 """Licence statements found through a positional index of rare words.
 
-Each known phrase is looked up by its rarest word in the corpus. Where that word
-stands, the phrase would start at a known place; its next rarest word must agree
-on that start, and then all words must stand there. Everything is a Spark
-expression over one array of words per document; nothing is shuffled but counts.
+Licence passages are looked up by their rarest words in the corpus. Where one of
+them stands, the passage would begin at a known place. If enough of the other rare
+words agree on that beginning, and a short key phrase stands where it should, the
+passage is there, changed words or not. Names of licences must stand word for
+word. Everything is a Spark expression over one array of words per document;
+nothing is shuffled but counts.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 from math import log
 
@@ -38,6 +41,61 @@ FURTHER = {
     "creative commons attribution": "cc-by",
 }
 
+#: Passages of the licences' own texts, a few words of each that must stand unchanged, and the label.
+PASSAGES = {
+    "mit": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the "
+        "software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+        "distribute sublicense and or sell copies of the software",
+        "hereby granted free of charge",
+    ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that "
+        "the above copyright notice and this permission notice appear in all copies",
+        "with or without fee",
+    ),
+    "zlib": (
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages "
+        "arising from the use of this software permission is granted to anyone to use this software for any purpose including commercial "
+        "applications and to alter it and redistribute it freely",
+        "will the authors be held liable",
+    ),
+    "bsd": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
+        "are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "source and binary forms",
+    ),
+    "apache-2.0": (
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may "
+        "obtain a copy of the license at",
+        "apache license version 2 0",
+    ),
+    "gpl": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+        "published by the free software foundation",
+        "gnu general public license",
+    ),
+    "mpl-2.0": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this "
+        "file you can obtain one at",
+        "mozilla public license",
+    ),
+    "cc0": (
+        "the person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to "
+        "the work worldwide under copyright law",
+        "work to the public domain",
+    ),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or "
+        "distribute this software",
+        "free and unencumbered software",
+    ),
+}
+#: Rare words by which a passage is looked up, and how many must agree on its beginning.
+LOOKED_UP, AGREE = 8, 5
+#: Words by which the key phrase may have moved against the beginning.
+MOVED = 2
+
 #: A word: digits, letters and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -59,48 +117,73 @@ def rarity(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     return {w: log((1 + total) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
-def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, further: Mapping[str, str] = FURTHER) -> DataFrame:
+def scan(
+    docs: DataFrame,
+    phrases: Mapping[str, str] = PHRASES,
+    further: Mapping[str, str] = FURTHER,
+    passages: Mapping[str, tuple[str, str]] = PASSAGES,
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_words`, `places` (an array of `phrase`, `label`, `base`
-    and `start`, the phrase's first word counted from 0) and `score`, from 0 to 1.
+    and `start`, the first word counted from 0) and `score`, from 0 to 1.
 
-    `base` marks the places of `phrases`; the others are those of `further`. The
-    score is 1 with a place, else half the best share of a phrase's words present,
-    weighted by rarity. Null texts count as empty; repeated rows stay. Other
-    columns aren't read or returned.
+    `base` marks the places of `phrases`; the others are those of `further` and of
+    `passages`, whose `phrase` is their key phrase. The score is 1 with a place, else
+    half the best share of a phrase's words present, weighted by rarity. Null texts
+    count as empty; repeated rows stay. Other columns aren't read or returned.
     """
     both = {p: (label, p in phrases) for p, label in {**further, **phrases}.items()}
-    vocabulary = sorted({w for p in both for w in p.split()})
+    vocabulary = sorted({w for p in [*both, *(text for text, _ in passages.values())] for w in p.split()})
     weight = rarity(docs, vocabulary)
-    ranked = {p: sorted(enumerate(p.split()), key=lambda x: (-weight[x[1]], x)) for p in both}
-    rare = sorted({w for r in ranked.values() for _, w in r[:2]})
-    anchors = sorted({r[0][1] for r in ranked.values()})
-
-    def posting(words: Column, hits: Column, phrase: str) -> Column:
-        (at, first), *others = ranked[phrase]
-        size = len(phrase.split())
-
-        def stands(hit: Column) -> Column:
-            start = hit.at - at
-            agree = [F.exists(hits, lambda h: (h.word == other) & (h.at - shift == start)) for shift, other in others[:1]]
-            whole = F.slice(words, F.greatest(start, F.lit(0)) + 1, size) == F.array(*map(F.lit, phrase.split()))
-            return (hit.word == first) & (start >= 0) & (agree[0] if agree else F.lit(True)) & whole
-
-        label, base = both[phrase]
-        return F.transform(
-            F.filter(hits, stands),
-            lambda hit: F.struct(F.lit(phrase).alias("phrase"), F.lit(label).alias("label"), F.lit(base).alias("base"), (hit.at - at).alias("start")),
-        )
+    words, hits = F.col("words"), F.col("hits")
+
+    def rarest(text: str) -> list[tuple[int, str]]:
+        """The words of `text` with their places, rarest first, each where it comes first."""
+        first = {w: i for i, w in reversed(list(enumerate(text.split())))}
+        return sorted(((i, w) for w, i in first.items()), key=lambda x: (-weight[x[1]], x))
+
+    anchors = {p: rarest(p)[0] for p in both}
+    looked_up = {label: rarest(text)[:LOOKED_UP] for label, (text, _) in passages.items()}
+
+    def stands(start: Column, phrase: str) -> Column:
+        return (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, len(phrase.split())) == F.array(*map(F.lit, phrase.split())))
+
+    def places_at(starts: Column, phrase: str, label: str, base: bool) -> Column:
+        return F.transform(starts, lambda s: F.struct(F.lit(phrase).alias("phrase"), F.lit(label).alias("label"), F.lit(base).alias("base"), s.alias("start")))
+
+    def phrase_places(phrase: str) -> Column:
+        at, rare = anchors[phrase]
+        found = F.filter(hits, lambda h: (h.word == rare) & stands(h.at - at, phrase))
+        return places_at(F.transform(found, lambda h: h.at - at), phrase, *both[phrase])
+
+    def passage_places(label: str) -> Column:
+        text, key = passages[label]
+        rare, key_at = looked_up[label], text.split().index(key.split()[0])
+        key_at = next(i for i in range(key_at, len(text.split())) if text.split()[i : i + len(key.split())] == key.split())
+        offset = F.create_map(*(F.lit(x) for at, w in rare for x in (w, at)))
+
+        def there(start: Column) -> Column:
+            agreeing = sum((F.when(F.get(words, start + at) == w, 1).otherwise(0) for at, w in rare), F.lit(0))
+            exact = [stands(start + key_at + moved, key) for moved in range(-MOVED, MOVED + 1)]
+            return (agreeing >= min(AGREE, len(rare))) & functools.reduce(Column.__or__, exact)
+
+        starts = F.transform(F.filter(hits, lambda h: h.word.isin([w for _, w in rare])), lambda h: h.at - offset[h.word])
+        return places_at(F.filter(F.array_distinct(starts), there), key, label, False)
 
     def share(present: Column, phrase: str) -> Column:
         parts = set(phrase.split())
         found = sum((F.when(F.array_contains(present, w), weight[w]).otherwise(0.0) for w in parts), F.lit(0.0))
         return found / max(sum(weight[w] for w in parts), 1e-9)
 
-    known = F.array(*map(F.lit, vocabulary))
-    located = F.transform(F.col("words"), lambda word, at: F.struct(word.alias("word"), at.alias("at")))
-    hits = F.when(F.arrays_overlap("words", F.array(*map(F.lit, anchors))), F.filter(located, lambda h: h.word.isin(rare)))
-    rows = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("hits", hits)
-    places = F.concat(*(posting(F.col("words"), F.col("hits"), p) for p in both))
+    named = sorted({w for _, w in anchors.values()})
+    rare = sorted({w for some in looked_up.values() for _, w in some})
+    known = F.array(*map(F.lit, sorted({w for p in both for w in p.split()})))
+    located = F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+    rows = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    # Few documents hold a word that names a licence or enough rare words of a passage.
+    some_passage = F.size(F.array_intersect("words", F.array(*map(F.lit, rare)))) >= min(map(len, looked_up.values()), default=0) - LOOKED_UP + AGREE if rare else F.lit(False)
+    some_name = F.arrays_overlap("words", F.array(*map(F.lit, named)))
+    rows = rows.withColumn("hits", F.when(some_name | some_passage, F.filter(located, lambda h: h.word.isin(sorted({*named, *rare})))))
+    places = F.concat(*map(phrase_places, both), *map(passage_places, passages))
     none = F.array().cast("array<struct<phrase:string,label:string,base:boolean,start:int>>")
     rows = rows.select(
         "doc_id",
@@ -108,7 +191,7 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, further: Mapping
         F.when(F.col("hits").isNotNull(), places).otherwise(none).alias("places"),
         F.array_intersect("words", known).alias("present"),
     )
-    best = F.greatest(*(share(F.col("present"), p) for p in both)) / 2
+    best = F.greatest(F.lit(0.0), *(share(F.col("present"), p) for p in both)) / 2
     return rows.select("doc_id", "n_words", "places", F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"))
 
 

@@ -7,6 +7,7 @@ parts, so parts are encoded once and remembered: prose repeats most of its words
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import struct
@@ -23,6 +24,19 @@ REMEMBERED = 400_000
 BLOCK = 1_000_000
 #: A word of Latin letters that lower-case and compose one by one, with one mark at most after it.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.:;!?]?)")
+#: What a vocabulary must do with a text for `PLAIN` words to be taken apart here: lower-case it,
+#: and split runs of letters from the marks between. All others leave every new part to the library.
+PLAIN_STEPS = [
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+]
+NOTHING = re.compile("(?!)")
 
 
 @functools.cache
@@ -47,6 +61,8 @@ class WordEncoder:
         if ids_of(self.tokenizer, " a \n b ") != ids_of(self.tokenizer, "a") + ids_of(self.tokenizer, "b"):
             raise ValueError("the vocabulary must drop white space between words")
         self.model = self.tokenizer.model
+        steps = json.loads(self.tokenizer.to_str())
+        self.plain = PLAIN if [steps["normalizer"], steps["pre_tokenizer"]] == PLAIN_STEPS else NOTHING
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.known = {"": b""}
@@ -65,7 +81,7 @@ class WordEncoder:
         return b"".join(out)
 
     def _learn(self, part: str) -> bytes:
-        if plain := PLAIN.fullmatch(part):
+        if plain := self.plain.fullmatch(part):
             word, mark = plain[1].lower(), plain[2]
             if mark or word != part:
                 ids = self._known(word) + self._known(mark)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -99,8 +101,11 @@ def score_text(text: str, lexicon: Lexicon) -> float:
         if start and folded[start - 1].isalnum() or whole and folded[end + 1 : end + 2].isalnum():
             continue
         (hits if weight else excused).append((start, end, weight))
-    total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused))
-    return float(1 - np.exp(-total / (BASE + PER_WORD * folded.count(" "))))
+    # How far the exceptions reach that start no later than each of them.
+    excused.sort()
+    starts, reach = [x for x, _, _ in excused], [-1, *accumulate((y for _, y, _ in excused), max)]
+    total = sum(w for a, b, w in hits if reach[bisect_right(starts, a)] < b)
+    return float(1 - np.exp(-total / (BASE + PER_WORD * len(folded.split()))))
 
 
 def score(text: Column, lexicon: Lexicon) -> Column:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 from freqmoments.llm import digests
@@ -24,6 +25,34 @@ def test_edited_texts_are_nearer_than_others(spark):
     assert min(r[1] for r in found) > 0.3 > max(r[2] for r in found[:-2])
 
 
+def brute_features(text, rank):
+    """Windows of a text, laid as a ring, that are the rarest (then the first) in enough runs."""
+    run = max(r for r, least in digests.RUNS.items() if len(text) >= least)
+    ring = text * (digests.AGAIN // len(text) + 2)
+    windows = [ring[i : i + digests.WINDOW] for i in range(len(text) + run)]
+    pairs = [sum(w.count(x) * (w.count(x) - 1) // 2 for x in set(w)) for w in windows]
+    wins = Counter(min(range(i, i + run), key=lambda at: (rank[pairs[at]], at)) for i in range(len(text)))
+    return {windows[at] for at, n in wins.items() if n >= min(run // 4, max(wins.values()))}
+
+
+def test_features_equal_those_by_brute_force():
+    pick = random.Random(8)
+    rank = np.random.default_rng(8).permutation(digests.MOST_PAIRS + 1)
+    texts = ["".join(pick.choice("abcde fgh") for _ in range(n)).encode() for n in (1, 15, 16, 60, 255, 256, 600, 1500)]
+    own, hashes = digests.features(*digests.joined(texts), rank)
+    for at, text in enumerate(texts):
+        assert len(set(hashes[own == at])) == len(brute_features(text, rank))
+
+
+def test_a_few_more_bytes_change_little_at_any_length():
+    pick = random.Random(9)
+    text = " ".join("".join(pick.choice("abcdefghiklmnoprstu") for _ in range(pick.randint(2, 10))) for _ in range(400))
+    rank = np.random.default_rng(9).permutation(digests.MOST_PAIRS + 1)
+    for size in range(50, 2000, 7):
+        old, new = digests.digest_all([text[:size].encode(), text[: size + 4].encode()], rank)
+        assert digests.compare(old, new) > 0.6, size
+
+
 def test_grouping_doesnt_change_a_digest(monkeypatch):
     texts = [b"x", b"some words here " * 3, "é".encode() * 900, b"abc def ghi " * 50, b""]
     rank = np.arange(digests.MOST_PAIRS + 1)

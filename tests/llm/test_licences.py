@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from freqmoments.llm import licences
 
@@ -33,3 +34,29 @@ def test_further_labels_and_empty_table(spark):
     found = {r.doc_id: (r.base_labels, r.labels) for r in licences.summary(licences.scan(docs)).collect()}
     assert found == {1: ("apache", "apache,apache-2.0,mit"), 2: ("", "")}
     assert licences.scan(docs.limit(0)).count() == 0
+
+
+def test_passages_with_changed_words(spark):
+    """Licence passages with words changed, left out or added for the test."""
+    texts, want = [], []
+    for label, (passage, key) in licences.PASSAGES.items():
+        words = passage.split()
+        for at in range(len(words)):
+            changed = [*words[:at], "xyz", *words[at + 1 :]]
+            texts.append("Some words before. " + " ".join(changed).capitalize() + " and after.")
+            want.append(label if key in " ".join(changed) else "")
+        texts += ["word " * 7 + " ".join([*words[:3], *words[4:]]), " ".join(sorted(words)), "free software " + key]
+        want += [label if key in " ".join([*words[:3], *words[4:]]) else "", "", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: {p.label for p in r.places if p.phrase == licences.PASSAGES.get(p.label, ("", ""))[1]} for r in licences.scan(docs, {}, {"no such phrase": "none"}).collect()}
+    assert [found[i] for i in range(len(texts))] == [{w} - {""} for w in want]
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    seconds = []
+    for size in (1, 10_000, 40_000):
+        docs = spark.createDataFrame([(1, "gnu apache general license mit by cc " * size)], "doc_id long, text string")
+        begin = time.perf_counter()
+        assert licences.scan(docs).first().n_words == 7 * size
+        seconds.append(time.perf_counter() - begin)
+    assert seconds[2] < 8 * seconds[1]

@@ -1,6 +1,9 @@
 """Held-out accuracy of the two classifiers on documents made up for the tests."""
 
+import math
 import random
+import re
+import time
 
 import pytest
 import xxhash
@@ -104,6 +107,29 @@ def test_common_abuse_counts_without_labels():
     assert all(toxicity.score_text(text, lexicon) == 0 for text in harmless)
 
 
+def test_exceptions_equal_those_by_brute_force():
+    pick = random.Random(6)
+    lexicon = toxicity.Lexicon((("bad", 2.0), ("worse ", 1.0), ("bad thing ", 1.5)), ("not bad", "bad thing or worse", "bad day", "t"))
+    whole = r"(?!\w)"
+    for _ in range(200):
+        text = " ".join(pick.choice(["bad", "badness", "not", "thing", "or", "worse", "worsen", "day\n", "t"]) for _ in range(40))
+        excused = [m.span(1) for p in lexicon.exceptions for m in re.finditer(rf"(?=(?<!\w)({p}))", text)]
+        hits = [(m.span(1), w) for t, w in lexicon.terms for m in re.finditer(rf"(?=(?<!\w)({t.strip()}){whole if t[-1] == ' ' else ''})", text)]
+        total = sum(w for (a, b), w in hits if not any(x <= a and b <= y for x, y in excused))
+        assert toxicity.score_text(text, lexicon) == pytest.approx(1 - math.exp(-total / (toxicity.BASE + toxicity.PER_WORD * 40)))
+
+
+def test_long_texts_take_time_in_proportion():
+    lexicon = toxicity.choose([])
+    seconds = []
+    for size in (20_000, 80_000):
+        text = "you loser, a sore loser " * size
+        begin = time.perf_counter()
+        toxicity.score_text(text, lexicon)
+        seconds.append(time.perf_counter() - begin)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_folding_exceptions_and_length():
     lexicon = toxicity.Lexicon(((toxicity.fold("loser"), 5.0), (toxicity.fold("ass") + " ", 5.0)), (toxicity.fold("sore loser"),))
     score = lambda text: toxicity.score_text(text, lexicon)

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 from freqmoments.llm import tokens, tree
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 #: Made-up fragments that are awkward to cut: marks, contractions, long runs.
@@ -32,6 +33,19 @@ def test_words_are_encoded_as_in_one_call(seed):
     assert np.frombuffer(tokens.encoder(PATH).encode(text), "<u4").tolist() == direct(text).ids
 
 
+def test_vocabularies_that_keep_capitals(tmp_path):
+    """A small vocabulary written by hand."""
+    letters = dict.fromkeys("HWhwelord!,é") | {"He": 0, "he": 0, "ll": 0, "Wo": 0}
+    model = models.BPE({t: i for i, t in enumerate(letters)}, [("H", "e"), ("h", "e"), ("l", "l"), ("W", "o")])
+    small = Tokenizer(model)
+    small.pre_tokenizer = pre_tokenizers.Whitespace()
+    path = str(tmp_path / "cased.json")
+    small.save(path)
+    text = "Hello World hello, world! Hé HELLO\nWorld"
+    assert np.frombuffer(tokens.encoder(path).encode(text), "<u4").tolist() == small.encode(text).ids
+    assert tokens.encoder(PATH).plain is tokens.PLAIN
+
+
 def test_documents_of_all_lengths(spark):
     long = "".join(random.Random(1).choice(FRAGMENTS) for _ in range(3000))
     rows = [(1, None), (2, ""), (3, "Hello, world's"), (4, long), (4, long), (None, long[::-1]), (5, "x" * 900)]
