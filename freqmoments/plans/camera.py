@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.normalize import normalized_plate
 from freqmoments.operators import exact, kmv, tidemark, tow
 from freqmoments.operators.combine import stack
-from freqmoments.sources.store import VersionedTable, fresh_folder
+from freqmoments.sources.store import fresh_folder, keep
 from freqmoments.sources.tables import read_table
 
 SEED = 42
@@ -24,8 +24,6 @@ ROLLUP_K = 256
 TIDEMARK_TRIALS = 10
 TOW_WIDTH, TOW_DEPTH = 60, 5
 WIDEST, DEEPEST = 200, 7
-TOW_SKETCH_SCHEMA = "seed int, width int, depth int, cell int, z bigint"
-ZONE_SKETCH_SCHEMA = "zone string, seed int, k int, trials int, trial int, h bigint"
 DAY_SKETCH_SCHEMA = "read_day date, seed int, k int, trials int, trial int, h bigint"
 
 
@@ -160,9 +158,8 @@ def per_state_tow_f2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tow_shapes(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Stores one wide tug-of-war sketch of plates (width 200, depth 7) and estimates
     F2 from it for every shape up to its own: ``width, depth, f2_estimate``."""
-    table = VersionedTable(spark, state or fresh_folder(spark, "tow_shapes"), TOW_SKETCH_SCHEMA)
-    table.commit(plate_tow_sketch(spark, tables_dir, WIDEST, DEEPEST))
-    return tow.tow_shape_estimates(table.read(), WIDEST, DEEPEST)
+    sketch = keep(plate_tow_sketch(spark, tables_dir, WIDEST, DEEPEST), state or fresh_folder(spark, "tow_shapes"))
+    return tow.tow_shape_estimates(sketch, WIDEST, DEEPEST)
 
 
 def weekly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,9 +189,7 @@ def zone_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_zone_sketches(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Writes the per-zone sketches as a stored state table and returns it."""
-    table = VersionedTable(spark, state or fresh_folder(spark, "zone_sketches"), ZONE_SKETCH_SCHEMA)
-    table.commit(zone_sketches(spark, tables_dir))
-    return table.read()
+    return keep(zone_sketches(spark, tables_dir), state or fresh_folder(spark, "zone_sketches"))
 
 
 def zone_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,9 +208,7 @@ def daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_daily_sketches(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Writes the daily sketches as a stored state table and returns it."""
-    table = VersionedTable(spark, state or fresh_folder(spark, "daily_sketches"), DAY_SKETCH_SCHEMA)
-    table.commit(daily_sketches(spark, tables_dir))
-    return table.read()
+    return keep(daily_sketches(spark, tables_dir), state or fresh_folder(spark, "daily_sketches"))
 
 
 def rolling_week_f0(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:

@@ -16,7 +16,7 @@ from freqmoments.functions.hashing import MAX_HASH
 from freqmoments.operators import kmv, tidemark, tow
 from freqmoments.operators.combine import one_row, stack
 from freqmoments.plans.camera import KMV_K, KMV_TRIALS, SEED, TIDEMARK_TRIALS, TOW_DEPTH, TOW_WIDTH, reads
-from freqmoments.sources.store import VersionedTable, fresh_folder
+from freqmoments.sources.store import fresh_folder, keep
 from freqmoments.sources.tables import read_table
 
 VERSION = ["site_id", "batch_id", "sent_at"]
@@ -27,14 +27,6 @@ EXPECTED = {
     "tidemark": {"seed": SEED, "trials": TIDEMARK_TRIALS},
     "tow": {"seed": SEED, "width": TOW_WIDTH, "depth": TOW_DEPTH},
 }
-SCHEMAS = {
-    "kmv": "site_id bigint, batch_id bigint, seed int, k int, trials int, trial int, h bigint, sent_at timestamp_ntz",
-    "tidemark": "site_id bigint, batch_id bigint, seed int, trials int, trial int, z int, sent_at timestamp_ntz",
-    "tow": "site_id bigint, batch_id bigint, seed int, width int, depth int, cell int, z bigint, sent_at timestamp_ntz",
-}
-REPORT_SCHEMA = (
-    "kind string, site_id bigint, batch_id bigint, sent_at timestamp_ntz, state_rows bigint, status string, reason string"
-)
 
 
 def _outside(c, low, high):
@@ -137,16 +129,12 @@ def state_validation(spark: SparkSession, tables_dir: str, state: str | None = N
     states = load_states(spark, tables_dir)
     report = validate_versions(states)
     root = state or fresh_folder(spark, "collector_validation")
-    stored = VersionedTable(spark, f"{root}/report", REPORT_SCHEMA)
-    stored.commit(report)
-    report = stored.read()
+    report = keep(report, f"{root}/report")
     for kind in TABLES:
         accepted = report.filter((F.col("kind") == kind) & (F.col("status") == "valid")).select(*VERSION)
         clean = states[kind].distinct().join(accepted, VERSION, "left_semi")
-        VersionedTable(spark, f"{root}/clean_{kind}", SCHEMAS[kind]).commit(clean)
-        VersionedTable(spark, f"{root}/quarantine_{kind}", SCHEMAS[kind] + ", reason string").commit(
-            quarantine_rows(states, report, kind)
-        )
+        keep(clean, f"{root}/clean_{kind}")
+        keep(quarantine_rows(states, report, kind), f"{root}/quarantine_{kind}")
     return report
 
 
@@ -209,13 +197,6 @@ def global_f0(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-COMPACT_SCHEMAS = {
-    "kmv": "site_id bigint, seed int, k int, trials int, trial int, h bigint",
-    "tidemark": "site_id bigint, seed int, trials int, trial int, z int",
-    "tow": "site_id bigint, seed int, width int, depth int, cell int, z bigint",
-}
-
-
 def state_compaction(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Compacts each site's counted shipments into one stored state per kind
     (replacing the previous compaction) and estimates per site from the stored
@@ -229,11 +210,7 @@ def state_compaction(spark: SparkSession, tables_dir: str, state: str | None = N
         "tow": tow.tow_merge(counted_rows(states, counted, "tow").drop("batch_id", "sent_at"), by=by),
     }
     root = state or fresh_folder(spark, "collector_compaction")
-    stored = {}
-    for kind, df in compacted.items():
-        table = VersionedTable(spark, f"{root}/{kind}", COMPACT_SCHEMAS[kind])
-        table.commit(df)
-        stored[kind] = table.read()
+    stored = {kind: keep(df, f"{root}/{kind}") for kind, df in compacted.items()}
     sites = stack([states[kind].select("site_id") for kind in TABLES]).distinct()
     estimates = stack(
         [

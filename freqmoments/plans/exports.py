@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqmoments.operators.combine import stack
-from freqmoments.sources.store import VersionedTable, fresh_folder
+from freqmoments.sources.store import fresh_folder, keep
 from freqmoments.sources.tables import read_table
 
 HEADER = "plate,state,issue_date,violation_code"
-TICKET_SCHEMA = "line_no bigint, file_name string, plate string, state string, issue_date date, violation_code int"
-QUARANTINE_SCHEMA = "line_no bigint, file_name string, line string, reason string"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,8 +48,6 @@ def load_export_lines(spark: SparkSession, tables_dir: str, state: str | None =
     columns (NULL for rejected lines) and ``reason``."""
     root = state or fresh_folder(spark, "export_load")
     parsed = parse_lines(read_table(spark, tables_dir, "ticket_lines"))
-    accepted = VersionedTable(spark, f"{root}/tickets", TICKET_SCHEMA)
-    accepted.commit(parsed.filter("reason is null").drop("line", "reason"))
-    rejected = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    rejected.commit(parsed.filter("reason is not null").select("line_no", "file_name", "line", "reason"))
-    return stack([accepted.read(), rejected.read().drop("line")])
+    accepted = keep(parsed.filter("reason is null").drop("line", "reason"), f"{root}/tickets")
+    rejected = keep(parsed.filter("reason is not null").select("line_no", "file_name", "line", "reason"), f"{root}/quarantine")
+    return stack([accepted, rejected.drop("line")])

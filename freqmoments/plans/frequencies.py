@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from freqmoments.operators import exact, kmv, tidemark, tow
 from freqmoments.operators.combine import stack
 from freqmoments.plans.camera import KMV_K, KMV_TRIALS, SEED, TIDEMARK_TRIALS, TOW_DEPTH, TOW_WIDTH
-from freqmoments.sources.store import VersionedTable, fresh_folder
+from freqmoments.sources.store import fresh_folder, keep
 from freqmoments.sources.tables import read_table
 
 SOURCES = ("camera_reads", "tickets")
-SOURCE_FREQ_SCHEMA = "source string, plate string, freq bigint"
 
 
-def store_frequencies(spark: SparkSession, tables_dir: str, state: str) -> None:
+def store_frequencies(spark: SparkSession, tables_dir: str, state: str) -> DataFrame:
     """Stores how many rows of camera reads and of tickets hold each plate."""
     rows = [read_table(spark, tables_dir, name).select(F.lit(name).alias("source"), "plate") for name in SOURCES]
-    VersionedTable(spark, state, SOURCE_FREQ_SCHEMA).commit(exact.key_frequencies(stack(rows), "plate", ["source"], "plate"))
+    return keep(exact.key_frequencies(stack(rows), "plate", ["source"], "plate"), state)
 
 
 def moments_of_frequencies(freqs: DataFrame) -> DataFrame:
@@ -48,6 +47,4 @@ def moments_of_frequencies(freqs: DataFrame) -> DataFrame:
 
 def frequency_table_moments(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Stores the frequency table of plates in ``state``, then takes all moments from it."""
-    state = state or fresh_folder(spark, "frequencies")
-    store_frequencies(spark, tables_dir, state)
-    return moments_of_frequencies(VersionedTable(spark, state, SOURCE_FREQ_SCHEMA).read())
+    return moments_of_frequencies(store_frequencies(spark, tables_dir, state or fresh_folder(spark, "frequencies")))

@@ -1,26 +1,21 @@
-"""Stored state: immutable table versions plus a commit log.
+"""Stored state: plain Parquet, a new folder ``run=...`` for every write.
 
-Jobs that maintain state (sketch stores, frequency tables, checkpoints of
-incremental folds) write each new state to a fresh folder and then append one
-row to the table's commit log.  Readers take the latest committed version, so a
-job that stops half-way leaves the previous state intact, and a rerun starts
-from the last commit.  Nothing is overwritten or deleted.
+Nothing is overwritten or deleted. Spark marks a folder as complete when all its
+files are in place, and readers take complete ones only, so a stopped write leaves
+no trace and writers side by side both keep their rows. Sketches and counts are
+merged when they are read.
 
 State lives in a folder that the caller names, which outlives the session.
-Without a name, a run gets a new one under Spark's checkpoint folder
+Without a name, a job gets a new one under Spark's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster is a shared file system.
 """
 
 from __future__ import annotations
 
-import json
+import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-LOG_SCHEMA = "version bigint, folder string, meta string"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,102 +33,34 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-class VersionedTable:
-    """A table stored as numbered versions with a commit log.  A version either
-    replaces the one before (``commit``) or adds rows to it (``append``)."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
-
-    def latest(self) -> tuple[int, str, dict] | None:
-        """``(version, folder, meta)`` of the latest version, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
-            return None
-        return int(row[0]["version"]), row[0]["folder"], json.loads(row[0]["meta"] or "{}")
-
-    def folders(self) -> list[str]:
-        """The folders that make up the latest version."""
-        head = self.latest()
-        return [] if head is None else [*head[2].get("added_to", []), head[1]]
-
-    def read(self) -> DataFrame:
-        """The latest committed state; empty when nothing is committed."""
-        folders = self.folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def commit(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write ``df`` as the next version and log it; returns the version."""
-        head = self.latest()
-        version = 0 if head is None else head[0] + 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(version, folder, json.dumps(meta or {}))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
-        return version
-
-    def append(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Adds the rows of ``df`` in a new version that keeps those stored before.
-        ``commit`` the table's content now and then, so that its parts stay few."""
-        return self.commit(df, {**(meta or {}), "added_to": self.folders()})
-
-
-class AppendLog:
-    """An append-only table: each committed batch is a fresh folder recorded in
-    a commit log.  A batch id already in the log is not written again, so a
-    replayed micro-batch changes nothing.  Each write costs only the rows of
-    its batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
-
-    def append(self, df: DataFrame, batch_id: int, source: str = "") -> bool:
-        """Writes ``df`` as batch ``batch_id`` of ``source`` unless it is already
-        committed.  Batch numbers mean something within one source only (a stream's
-        checkpoint), so a log that holds batches of another one is refused."""
-        log = self._log()
-        last = None if log is None else log.agg(F.max("version").alias("v"), F.max_by("meta", "version").alias("meta")).first()
-        if last and last["v"] is not None:
-            known = json.loads(last["meta"])["source"]
-            if known != source:
-                raise ValueError(f"{self.path} holds batches of {known!r}, not of {source!r}: write to a new folder")
-            if batch_id <= last["v"]:
-                return False
-        folder = f"{self.path}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, folder, json.dumps({"source": source}))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
-        return True
-
-    def read(self, with_batch: bool = False) -> DataFrame:
-        """Every committed row (with its ``batch`` id when asked), read in one
-        scan of the committed folders."""
-        log = self._log()
-        folders = [] if log is None else [r["folder"] for r in log.select("folder").collect()]
-        schema = f"{self.schema}, batch bigint"
-        if folders:
-            rows = self.spark.read.schema(schema).parquet(*folders)
-        else:
-            rows = self.spark.createDataFrame([], schema)
-        return rows if with_batch else rows.drop("batch")
+def keep(rows: DataFrame, path: str) -> DataFrame:
+    """Writes ``rows`` below ``path`` beside what is there, and returns them as stored."""
+    folder = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def found(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(one.getPath().toString()) for one in listed or [])
+
+
+def kept(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all complete writes below ``path``, oldest first."""
+    return [name.removesuffix("/_SUCCESS") for name in found(spark, f"{path}/run=*/_SUCCESS")]
+
+
+def every(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all complete writes below ``path``, and the write (``run``) of each."""
+    folders = kept(spark, path)
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, run string")
+    return spark.read.schema(f"{schema}, run string").option("basePath", path).parquet(*folders)
+
+
+def latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the last complete write below ``path``."""
+    folders = kept(spark, path)
+    return spark.read.schema(schema).parquet(folders[-1]) if folders else spark.createDataFrame([], schema)

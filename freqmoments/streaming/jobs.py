@@ -2,30 +2,32 @@
 
 Every job reads a folder of parquet files as a stream, keeps its state in a
 Spark checkpoint (offsets, committed batches and state-store data), and
-publishes results to a stored table.  A restart that replays the last batch
-changes nothing: whole states are published again as they are, bottom-k merges
-ignore repeats, and logs skip a batch that they hold.  A log belongs to one
-checkpoint and refuses batches of another.
+adds results to a stored table.  A restart that replays the last batch changes
+nothing: whole states are published again as they are, and what batches add is
+merged on reading in ways that ignore repeats.  A table of batches belongs to one
+checkpoint; a job whose checkpoint and table don't match refuses to start.
 
 - Tidemark registers, tug-of-war counters and per-plate counts are streaming
   aggregations, kept by Spark's state store.  Registers and counters are
   fixed-size and republished whole; per-plate counts are emitted in update
-  mode and appended to a log, so a batch costs only the plates it changed.
-- Bottom-k sketches are merged in ``foreachBatch``: the stored sketch and the
-  micro-batch's sketch are combined and trimmed back to ``k`` per trial.
+  mode and added to the table, so a batch costs only the plates it changed.
+- Bottom-k sketches are stored per micro-batch, for the groups in it, and merged
+  when they are read.
 - Hourly distinct plates are a chained windowed aggregation in append mode:
   a window is written once the watermark shows it can no longer change.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import key_hash, key_text, trailing_zeros
 from freqmoments.operators import exact, kmv, tow
 from freqmoments.operators.combine import attach, stack
-from freqmoments.sources.store import AppendLog, VersionedTable
+from freqmoments.sources.store import every, found, keep, kept, latest
 
 SEED = 42
 
@@ -37,7 +39,6 @@ TIDEMARK_SCHEMA = "seed int, trials int, trial int, z int"
 TOW_SCHEMA = "seed int, width int, depth int, cell int, z bigint"
 COUNT_SCHEMA = "plate string, freq bigint"
 KMV_SCHEMA = "seed int, k int, trials int, trial int, h bigint"
-DAY_SKETCH_SCHEMA = "read_day date, seed int, k int, trials int, trial int, h bigint"
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, n bigint, f0 bigint"
 
 
@@ -51,16 +52,36 @@ def read_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1, sc
     )
 
 
+def _own(spark: SparkSession, checkpoint: str, out: str) -> str:
+    """The folder below ``out`` for the batches of the stream with this checkpoint.
+
+    Fails where the checkpoint has finished batches that aren't there, or where another
+    stream has written: the table would lack reads, or mix two streams."""
+    folder = f"{out}/stream={hashlib.md5(checkpoint.encode()).hexdigest()}"
+    others = [name for name in found(spark, f"{out}/stream=*") if not name.endswith(folder.rsplit("/", 1)[1])]
+    if others:
+        raise ValueError(f"{out} holds batches of another stream than {checkpoint!r}: write to a new folder")
+    if found(spark, f"{checkpoint}/commits/[0-9]*") and not kept(spark, folder):
+        raise ValueError(f"{checkpoint} has finished batches that {out} doesn't hold: use their folder, or a new checkpoint")
+    return folder
+
+
+def _added(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All rows that batches added below ``out``."""
+    folders = found(spark, f"{out}/stream=*")
+    return every(spark, folders[0] if folders else out, schema).drop("run")
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _publish_each_batch(table: VersionedTable, transform):
-    """foreachBatch function committing the whole state, ``transform(batch_df)``."""
+def _publish_each_batch(out: str, transform):
+    """foreachBatch function storing the whole state, ``transform(batch_df)``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit(transform(batch), {"batch": batch_id})
+        keep(transform(batch), out)
 
     return publish
 
@@ -68,7 +89,6 @@ def _publish_each_batch(table: VersionedTable, transform):
 def tidemark_stream(reads: DataFrame, checkpoint: str, out: str, trials: int = 10, seed: int = SEED) -> None:
     """Keeps tidemark registers of plates current; every batch publishes them.
     ``max`` ignores repeats, so resent reads change nothing."""
-    table = VersionedTable(reads.sparkSession, out, TIDEMARK_SCHEMA)
     rows = reads.select(F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"), key_text("plate").alias("_key"))
     hashed = rows.select("trial", key_hash(seed, F.col("trial"), F.col("_key")).alias("_h"))
     regs = hashed.groupBy("trial").agg(F.max(trailing_zeros(F.col("_h"))).alias("z"))
@@ -81,12 +101,11 @@ def tidemark_stream(reads: DataFrame, checkpoint: str, out: str, trials: int = 1
             F.col("z").cast("int").alias("z"),
         )
 
-    _run(regs.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(table, shape)), checkpoint)
+    _run(regs.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out, shape)), checkpoint)
 
 
 def tow_stream(reads: DataFrame, checkpoint: str, out: str, width: int = 60, depth: int = 5, seed: int = SEED) -> None:
     """Keeps tug-of-war counters of plates current: every read adds its sign."""
-    table = VersionedTable(reads.sparkSession, out, TOW_SCHEMA)
     ones = reads.select(key_text("plate").alias("_key"), F.lit(1).cast("bigint").alias("_f"))
     counters = tow.tow_counters(ones, "_key", "_f", width * depth, seed)
 
@@ -99,41 +118,36 @@ def tow_stream(reads: DataFrame, checkpoint: str, out: str, width: int = 60, dep
             "z",
         )
 
-    _run(counters.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(table, shape)), checkpoint)
+    _run(counters.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out, shape)), checkpoint)
 
 
 def plate_count_stream(reads: DataFrame, checkpoint: str, out: str) -> None:
     """Keeps exact per-plate read counts as streaming state.  In update mode each
-    micro-batch emits only the plates whose count changed; they are appended to
-    a log, and the current count of a plate is its latest logged value."""
-    log = AppendLog(reads.sparkSession, out, COUNT_SCHEMA)
+    micro-batch emits only the plates whose count changed and adds them to the
+    table.  Counts only grow, so a plate's current count is its largest one."""
+    folder = _own(reads.sparkSession, checkpoint, out)
     counts = reads.groupBy(key_text("plate").alias("plate")).agg(F.count(F.lit(1)).alias("freq"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.select("plate", F.col("freq").cast("bigint").alias("freq")), batch_id, checkpoint)
+        keep(batch.select("plate", F.col("freq").cast("bigint").alias("freq")), folder)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per plate, its latest logged count: ``plate, freq``."""
-    logged = AppendLog(spark, out, COUNT_SCHEMA).read(with_batch=True)
-    return logged.groupBy("plate").agg(F.max_by("freq", "batch").alias("freq"))
+    """Per plate, its latest count: ``plate, freq``."""
+    return _added(spark, out, COUNT_SCHEMA).groupBy("plate").agg(F.max("freq").alias("freq"))
 
 
 def kmv_stream(
     reads: DataFrame, checkpoint: str, out: str, k: int = 1024, trials: int = 5, seed: int = SEED, by=()
 ) -> None:
-    """Keeps a bottom-k sketch of plates (per group ``by``) current by merging
-    each micro-batch's sketch into the stored one."""
-    by = list(by)
-    groups = [f"{f.name} {f.dataType.simpleString()}" for f in reads.select(*by).schema] if by else []
-    table = VersionedTable(reads.sparkSession, out, ", ".join([*groups, KMV_SCHEMA]))
+    """Keeps a bottom-k sketch of plates (per group ``by``) current: every batch stores
+    the sketches of its own reads, which ``stored_sketches`` merges."""
+    folder = _own(reads.sparkSession, checkpoint, out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = kmv.kmv_sketch(batch, "plate", k, trials, seed, by=by)
-        merged = kmv.kmv_merge(table.read(), new, by=by, k=k)
-        table.commit(merged, {"batch": batch_id})
+        keep(kmv.kmv_sketch(batch, "plate", k, trials, seed, by=list(by)), folder)
 
     _run(reads.writeStream.foreachBatch(publish), checkpoint)
 
@@ -187,7 +201,7 @@ def hourly_stream(reads: DataFrame, checkpoint: str, out: str, lateness_hours: i
     watermark trails the latest read time by the window length plus the
     allowed lateness, so no counted read is dropped as late, and a window is
     written once the watermark passes its end."""
-    log = AppendLog(reads.sparkSession, out, HOURLY_SCHEMA)
+    folder = _own(reads.sparkSession, checkpoint, out)
     end = _hour_start(F.col("read_at")) + F.expr("INTERVAL 1 HOUR")
     counted = reads.filter(F.col("received_at") <= end + F.expr(f"INTERVAL {lateness_hours} HOURS"))
     counted = counted.withColumn("_event", wall_clock_instant("read_at"))
@@ -208,7 +222,7 @@ def hourly_stream(reads: DataFrame, checkpoint: str, out: str, lateness_hours: i
             F.col("n").cast("bigint").alias("n"),
             F.col("f0").cast("bigint").alias("f0"),
         )
-        log.append(rows, batch_id, checkpoint)
+        keep(rows, folder)
 
     _run(per_hour.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
 
@@ -228,7 +242,7 @@ def hourly_with_open_windows(spark: SparkSession, closed_out: str, source: DataF
     """Windows written by ``hourly_stream`` plus, for a bounded replay that has
     ended, the windows still open, closed from the source reads after the last
     written window."""
-    closed = AppendLog(spark, closed_out, HOURLY_SCHEMA).read()
+    closed = _added(spark, closed_out, HOURLY_SCHEMA).distinct()  # a replayed batch gives the same rows
     last_end = closed.agg(F.max("window_end").alias("_last"))
     tail = attach_reads_after(source, last_end)
     return stack([closed, hourly_batch(tail, lateness_hours)])
@@ -243,28 +257,30 @@ def attach_reads_after(source: DataFrame, last_end: DataFrame) -> DataFrame:
     return source.filter(F.col("read_at") >= F.lit(bound))
 
 
-def published(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The latest table published by a streaming job."""
-    return VersionedTable(spark, out, schema).read()
+def stored_sketches(spark: SparkSession, out: str, k: int, by: str | None = None) -> DataFrame:
+    """The bottom-k sketches that the batches of a stream stored, merged; per group if
+    ``by`` names and types the group's column."""
+    rows = _added(spark, out, f"{by}, {KMV_SCHEMA}" if by else KMV_SCHEMA)
+    return kmv.kmv_merge(rows, by=[by.split()[0]] if by else [], k=k)
 
 
 def tidemark_state(spark: SparkSession, out: str) -> DataFrame:
     """Final registers with the tidemark estimate on every row."""
     from freqmoments.operators.tidemark import tidemark_f0_from_sketch
 
-    regs = published(spark, out, TIDEMARK_SCHEMA)
+    regs = latest(spark, out, TIDEMARK_SCHEMA)
     return attach(regs.select("trial", "z"), tidemark_f0_from_sketch(regs))
 
 
 def tow_state(spark: SparkSession, out: str) -> DataFrame:
     """Final counters with the tug-of-war estimate on every row."""
-    counters = published(spark, out, TOW_SCHEMA)
+    counters = latest(spark, out, TOW_SCHEMA)
     return attach(counters.select("cell", "z"), tow.tow_f2_from_sketch(counters))
 
 
-def kmv_state(spark: SparkSession, out: str) -> DataFrame:
+def kmv_state(spark: SparkSession, out: str, k: int = 1024) -> DataFrame:
     """Final bottom-k state with the F0 estimate on every row."""
-    sketch = published(spark, out, KMV_SCHEMA)
+    sketch = stored_sketches(spark, out, k)
     return attach(sketch.select("trial", "h"), kmv.kmv_f0(sketch))
 
 

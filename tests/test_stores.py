@@ -1,34 +1,35 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from freqmoments.operators import exact, kmv, tidemark, tow
 from freqmoments.plans import camera, stores
-from freqmoments.sources.store import AppendLog, VersionedTable, fresh_folder
+from freqmoments.sources import store
+from freqmoments.sources.store import fresh_folder
 
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_versioned_table(spark):
-    table = VersionedTable(spark, fresh_folder(spark, "test_table"), "a int")
-    assert table.latest() is None and table.read().count() == 0
-    table.commit(spark.createDataFrame([(1,)], "a int"), {"note": "first"})
-    table.commit(spark.createDataFrame([(2,), (3,)], "a int"), {"note": "second"})
-    version, _, meta = table.latest()
-    assert version == 1 and meta == {"note": "second"}
-    assert rows(table.read()) == [(2,), (3,)]
+def test_every_writer_keeps_its_rows(spark):
+    path = fresh_folder(spark, "test_table")
+    assert store.every(spark, path, "a int").count() == store.latest(spark, path, "a int").count() == 0
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: store.keep(spark.createDataFrame([(i,)], "a int"), path), range(8)))
+    assert rows(store.every(spark, path, "a int").select("a")) == [(i,) for i in range(8)]
+    last = store.keep(spark.createDataFrame([(8,), (9,)], "a int"), path)
+    assert rows(last) == rows(store.latest(spark, path, "a int")) == [(8,), (9,)]
 
 
-def test_log_skips_repeats_and_refuses_another_source(spark):
-    log = AppendLog(spark, fresh_folder(spark, "test_log"), "a int")
-    batch = spark.createDataFrame([(1,)], "a int")
-    assert log.append(batch, 0, "one") and log.append(batch, 1, "one")
-    assert not log.append(batch, 1, "one")
-    with pytest.raises(ValueError, match="write to a new folder"):
-        log.append(batch, 0, "another")
-    assert log.read().count() == 2
+def test_stopped_writes_are_not_read(spark, tmp_path):
+    store.keep(spark.createDataFrame([(1,)], "a int"), str(tmp_path))
+    stopped = tmp_path / "run=9"
+    spark.createDataFrame([(2,)], "a int").write.parquet(str(stopped))
+    (stopped / "_SUCCESS").unlink()
+    assert rows(store.latest(spark, str(tmp_path), "a int")) == rows(store.every(spark, str(tmp_path), "a int").select("a")) == [(1,)]
 
 
 def test_day_counts_are_idempotent(spark, sf0001):
@@ -38,22 +39,18 @@ def test_day_counts_are_idempotent(spark, sf0001):
     assert stores.add_day_counts(spark, reads, path, days[1::2]) == days[1::2]
     assert stores.add_day_counts(spark, reads, path, days) == days[0::2]
     assert stores.add_day_counts(spark, reads, path, days[:3]) == []
-    stored = stores.summed(VersionedTable(spark, path, stores.FREQ_SCHEMA).read())
+    stored = stores.day_counts(spark, path)
     assert rows(stored) == rows(exact.key_frequencies(reads, "plate", name="plate"))
 
 
-def test_day_counts_are_summed_up_now_and_then(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(stores, "PARTS", 3)
+def test_a_day_added_twice_at_the_same_time_counts_once(spark, sf0001):
     reads = camera.reads(spark, sf0001)
-    days = stores.read_days(reads)[:7]
-    table = VersionedTable(spark, fresh_folder(spark, "test_parts"), stores.FREQ_SCHEMA)
-    parts = []
-    for day in days:
-        stores.add_day_counts(spark, reads, table.path, [day])
-        parts.append(len(table.folders()))
-    assert parts == [1, 2, 3, 1, 2, 3, 1]
+    days, path = stores.read_days(reads)[:3], fresh_folder(spark, "test_twice")
+    stores.add_day_counts(spark, reads, path, days)
+    again = camera.with_read_day(reads).filter(F.col("read_day").cast("string").isin(days[1:]))
+    store.keep(exact.key_frequencies(again, "plate", ["read_day"], "plate"), path)
     some = camera.with_read_day(reads).filter(F.col("read_day").cast("string").isin(days))
-    assert rows(stores.summed(table.read())) == rows(exact.key_frequencies(some, "plate", name="plate"))
+    assert rows(stores.day_counts(spark, path)) == rows(exact.key_frequencies(some, "plate", name="plate"))
 
 
 def test_fold_files_resumes_after_the_last_stored_file(spark, sf0001, tmp_path):
@@ -94,4 +91,4 @@ def test_late_reads_of_a_later_run_are_merged(spark, sf0001, tmp_path):
         got = stores.late_read_upsert(spark, str(tmp_path / part), state).collect()
     whole = kmv.kmv_f0(kmv.kmv_sketch(camera.with_read_day(reads), "plate", 256, 5, 42, by=["read_day"]), by=["read_day"])
     assert {r["read_day"]: r["f0_estimate"] for r in got} == {r["read_day"]: r["f0_estimate"] for r in whole.collect()}
-    assert VersionedTable(spark, state, camera.DAY_SKETCH_SCHEMA).latest()[0] == 3
+    assert len(store.kept(spark, state)) == 4

@@ -74,7 +74,7 @@ def test_daily_stream(spark, arrivals):
     out = run_twice(spark, jobs.daily_kmv_stream, parts, source)
     days = reads.withColumn("read_day", F.to_date("read_at"))
     want = kmv.kmv_sketch(days, "plate", 256, 5, 42, by=["read_day"])
-    assert rows(jobs.published(spark, out, jobs.DAY_SKETCH_SCHEMA)) == rows(want)
+    assert rows(jobs.stored_sketches(spark, out, 256, "read_day date")) == rows(want)
 
 
 def test_hourly_stream(spark, arrivals):
@@ -84,6 +84,17 @@ def test_hourly_stream(spark, arrivals):
     assert rows(got) == rows(jobs.hourly_batch(reads))
 
 
+@pytest.mark.parametrize("run", [jobs.kmv_stream, jobs.plate_count_stream, jobs.hourly_stream, jobs.daily_kmv_stream])
+def test_a_checkpoint_without_its_output_is_refused(spark, arrivals, run):
+    _, source, _ = arrivals
+    folder = fresh_folder(spark, "test_moved_output")
+    run(jobs.read_stream(spark, source, 4), f"{folder}/checkpoint", f"{folder}/out")
+    with pytest.raises(ValueError, match="doesn't hold"):
+        run(jobs.read_stream(spark, source, 4), f"{folder}/checkpoint", f"{folder}/new")
+    with pytest.raises(ValueError, match="another stream"):
+        run(jobs.read_stream(spark, source, 4), f"{folder}/second", f"{folder}/out")
+
+
 def test_wall_clock_round_trip_ignores_session_time_zone(spark):
     import datetime
 
