@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freqmoments.operators import exact, kmv, tidemark, tow
+from freqmoments.operators import exact, kmv, registers, samples, tidemark, tow
 from freqmoments.operators.combine import one_row, stack
 from freqmoments.operators.params import compare_params
 from freqmoments.plans.camera import KMV_K, KMV_TRIALS, SEED, TIDEMARK_TRIALS, TOW_DEPTH, TOW_WIDTH, reads
+from freqmoments.sources.store import every, fresh_folder, keep
 from freqmoments.sources.tables import read_table
 
 
@@ -161,3 +162,61 @@ def parameter_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame
             tow_check.select(F.lit("tow").alias("kind"), "merged", "reason"),
         ]
     )
+
+
+def filtered_join_estimates(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Stores one sample of tickets and one of camera reads, then estimates from them how
+    many pairs of rows with the same plate pass each filter: ``filter, join_estimate``."""
+    root = state or fresh_folder(spark, "join_samples")
+    left = keep(samples.join_sample(tickets(spark, tables_dir), "plate"), f"{root}/tickets")
+    right = keep(samples.join_sample(reads(spark, tables_dir), "plate"), f"{root}/camera_reads")
+    commercial, confident = F.col("plate_type") == "COM", (F.col("confidence") >= 0.9) & ~F.isnan("confidence")
+    filters = {"all": (None, None), "commercial": (commercial, None), "confident": (None, confident), "both": (commercial, confident)}
+    return samples.join_sizes(left, right, filters)
+
+
+DELIVERY_SCHEMA = f"summons_id bigint, received_at timestamp_ntz, {registers.CHANGES_SCHEMA}"
+
+
+def deliver_tickets(spark: SparkSession, delivered: DataFrame, state: str) -> None:
+    """Adds delivered tickets to ``state``, where a summons counts with the plate of its
+    latest delivery: what a delivery replaces is counted out again.
+
+    One write holds both the summonses' new rows and the changes of the counters (those
+    with a ``change``), so a stopped delivery leaves nothing.  Rows may come again: only
+    what is newer than the stored row of its summons counts."""
+    day = F.unix_date(F.to_date("received_at")).cast("bigint")
+    new = delivered.withColumn("at", day).groupBy("summons_id", "at").agg(F.max(F.struct("received_at", "plate")).alias("t"))
+    new = new.select("summons_id", "t.received_at", "at", registers.cell("t.plate").alias("cell")).select("summons_id", "received_at", "at", "cell.*")
+    known = every(spark, state, DELIVERY_SCHEMA).filter("change is null").join(new.select("summons_id").distinct(), "summons_id", "left_semi")
+    known = known.groupBy("summons_id").agg(F.max(F.struct("received_at", "at", "register", "rank")).alias("t")).select("summons_id", "t.*")
+    rows = stack([known.withColumn("old", F.lit(True)), new.withColumn("old", F.lit(False))])
+    stored = F.max(F.when(F.col("old"), F.col("received_at"))).over(Window.partitionBy("summons_id"))
+    rows = rows.withColumn("stored", stored).filter("old or stored is null or received_at > stored")
+    replaced = F.lag(F.struct("register", "rank")).over(Window.partitionBy("summons_id").orderBy("received_at"))
+    rows = rows.withColumn("replaced", replaced).filter(~F.col("old"))
+    moves = F.array(
+        F.struct("register", "rank", F.lit(1).alias("change")),
+        F.struct(F.col("replaced.register"), F.col("replaced.rank"), F.lit(-1).alias("change")),
+    )
+    changes = registers.summed(rows.select("at", F.inline(moves)).filter("register is not null"))
+    columns = [name.split()[0] for name in DELIVERY_SCHEMA.split(", ")]
+    keep(stack([rows.select("summons_id", "received_at", "at", "register", "rank"), changes]).select(*columns), state)
+
+
+def delivered_plates(spark: SparkSession, state: str) -> DataFrame:
+    """Per day with a delivery: ``delivery_day, tickets, f0_estimate``, the summonses so far
+    and about how many distinct plates their current rows have."""
+    changes = every(spark, state, DELIVERY_SCHEMA).filter("change is not null")
+    span = changes.agg(F.min("at").alias("first"), F.max("at").alias("last")).first()
+    first, last = (0, -1) if span["last"] is None else span
+    counted = registers.distinct_over_time(changes, first, last).join(changes.select("at").distinct(), "at", "left_semi")
+    return counted.select(F.date_from_unix_date(F.col("at").cast("int")).alias("delivery_day"), F.col("rows").alias("tickets"), "f0_estimate")
+
+
+def distinct_after_amendments(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Distinct plates of current tickets after each delivery day.  With a ``state`` folder,
+    a later run adds what has been delivered since."""
+    state = state or fresh_folder(spark, "delivered_tickets")
+    deliver_tickets(spark, tickets(spark, tables_dir), state)
+    return delivered_plates(spark, state)

@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -60,6 +61,13 @@ def every(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, run string").option("basePath", path).parquet(*folders)
 
 
+def once(rows: DataFrame, unit: str) -> DataFrame:
+    """``rows`` of ``every``, but of each ``unit`` (a day or a batch) only those of the first
+    write that holds it. Writers that stored the same unit don't count twice."""
+    first = rows.groupBy(unit).agg(F.min("run").alias("run"))
+    return rows.join(first, [unit, "run"], "left_semi").drop("run")
+
+
 def latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of the last complete write below ``path``."""
     folders = kept(spark, path)

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import key_hash, key_text, trailing_zeros
-from freqmoments.operators import exact, kmv, tow
+from freqmoments.operators import exact, kmv, registers, tow
 from freqmoments.operators.combine import attach, stack
-from freqmoments.sources.store import every, found, keep, kept, latest
+from freqmoments.sources.store import every, found, keep, kept, latest, once
 
 SEED = 42
 
@@ -167,6 +167,44 @@ def zone_kmv_stream(
     kmv_stream(placed, checkpoint, out, k, trials, seed, by=["zone"])
 
 
+#: Microseconds in a quarter of an hour, and quarters of an hour in a day.
+QUARTER, QUARTERS = 900_000_000, 96
+SLIDING_SCHEMA = f"batch bigint, {registers.CHANGES_SCHEMA}"
+
+
+def sliding_stream(reads: DataFrame, checkpoint: str, out: str) -> None:
+    """Counts plates in when they are read and have arrived, and out a day after they were
+    read, in counters per quarter of an hour.  Every batch stores its changes: their
+    number depends on the time that it covers, not on its plates."""
+    folder = _own(reads.sparkSession, checkpoint, out)
+    read, arrived = (F.unix_micros(wall_clock_instant(c)) for c in ("read_at", "received_at"))
+    after = F.floor(F.greatest(read, arrived) / QUARTER) + 1
+    gone = F.floor(read / QUARTER) + QUARTERS + 1
+    counted = F.array(F.struct(after.alias("at"), F.lit(1).alias("change")), F.struct(gone.alias("at"), F.lit(-1).alias("change")))
+    # Arrivals are noted apart, under no register: they tell how far the stream has come.
+    seen = F.array(F.struct(F.floor(arrived / QUARTER).alias("at"), F.lit(0).alias("change")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.when(after < gone, counted).otherwise(F.array().cast("array<struct<at:bigint,change:int>>")).alias("c"), registers.cell("plate").alias("p"))
+        changes = rows.select(F.explode("c").alias("c"), "p").select("c.at", "p.register", "p.rank", "c.change")
+        arrivals = batch.select(F.explode(seen).alias("c")).select("c.at", F.lit(None).alias("register"), F.lit(None).alias("rank"), "c.change")
+        keep(registers.summed(changes.unionAll(arrivals)).select(F.lit(batch_id).cast("bigint").alias("batch"), "*"), folder)
+
+    _run(reads.writeStream.foreachBatch(publish), checkpoint)
+
+
+def sliding_distinct(spark: SparkSession, out: str) -> DataFrame:
+    """For every full quarter of an hour up to the latest arrival at which reads of the 24
+    hours before it are there: ``as_of, reads, f0_estimate``."""
+    folders = found(spark, f"{out}/stream=*")
+    changes = once(every(spark, folders[0] if folders else out, SLIDING_SCHEMA), "batch")
+    span = changes.agg(F.min("at").alias("first"), F.max(F.when(F.col("register").isNull(), F.col("at"))).alias("last")).first()
+    first, last = (0, -1) if span["last"] is None else (span["first"], span["last"])
+    counted = registers.distinct_over_time(changes.filter("register is not null"), first, last)
+    as_of = instant_wall_clock(F.timestamp_micros(F.col("at") * QUARTER))
+    return counted.select(as_of.alias("as_of"), F.col("rows").alias("reads"), "f0_estimate")
+
+
 def _hour_start(ts) -> F.Column:
     """The start of the clock hour of a ``timestamp_ntz``, from its fields."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -1,6 +1,7 @@
 """Streaming jobs over a folder of arrival-ordered files that the test writes;
 each job is stopped after part of the files and resumed from its checkpoint."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -84,7 +85,25 @@ def test_hourly_stream(spark, arrivals):
     assert rows(got) == rows(jobs.hourly_batch(reads))
 
 
-@pytest.mark.parametrize("run", [jobs.kmv_stream, jobs.plate_count_stream, jobs.hourly_stream, jobs.daily_kmv_stream])
+def test_sliding_stream(spark, arrivals):
+    reads, source, parts = arrivals
+    out = run_twice(spark, jobs.sliding_stream, parts, source)
+    found = {r["as_of"]: r for r in jobs.sliding_distinct(spark, out).collect()}
+    rows = reads.select("plate", "read_at", "received_at").toPandas()
+    quarter, day = pd.Timedelta("15min"), pd.Timedelta("24h")
+    t, last, moments = rows["read_at"].min().ceil("15min"), rows["received_at"].max(), 0
+    while t <= last:
+        counted = rows[(rows["received_at"] < t) & (rows["read_at"] < t) & (rows["read_at"] >= t - day)]
+        assert (t.to_pydatetime() in found) == (len(counted) > 0)
+        if len(counted):
+            true = counted["plate"].nunique(dropna=False)
+            assert found[t.to_pydatetime()]["reads"] == len(counted)
+            assert abs(found[t.to_pydatetime()]["f0_estimate"] - true) <= max(5, 0.1 * true)
+        moments, t = moments + (len(counted) > 0), t + quarter
+    assert len(found) == moments
+
+
+@pytest.mark.parametrize("run", [jobs.sliding_stream, jobs.kmv_stream, jobs.plate_count_stream, jobs.hourly_stream, jobs.daily_kmv_stream])
 def test_a_checkpoint_without_its_output_is_refused(spark, arrivals, run):
     _, source, _ = arrivals
     folder = fresh_folder(spark, "test_moved_output")
