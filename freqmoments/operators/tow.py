@@ -153,7 +153,8 @@ def tow_join_estimates(sketches: DataFrame, by: str) -> DataFrame:
     """Join-size estimates between every two of the groups ``by`` of stored sketches
     with equal parameters: ``{by}_a``, ``{by}_b`` (the smaller first) and
     ``join_estimate``, rounded down toward negative infinity."""
-    checked = guard_params(sketches, TOW_PARAMS)
+    # Every sketch has a cell 0, so different parameters meet there at the latest.
+    checked = guard_params(sketches, TOW_PARAMS, by=["cell"])
     one = checked.select(F.col(by).alias(f"{by}_a"), "cell", "width", F.col("z").alias("_za"))
     other = checked.select(F.col(by).alias(f"{by}_b"), "cell", F.col("z").alias("_zb"))
     cells = one.join(other, "cell").filter(F.col(f"{by}_a") < F.col(f"{by}_b"))
