@@ -4,7 +4,7 @@ same tables: the smallest scale and the table copy with nulls and repeats."""
 import pytest
 
 import oracle
-from freqmoments.plans import camera, collector, exports, frequencies, plates, reports, shared, stores, tickets
+from freqmoments.plans import camera, collector, exports, frequencies, journeys, plates, reports, shared, stores, tickets
 
 JOBS = {
     "collector_state_validation": collector.state_validation,
@@ -65,6 +65,8 @@ JOBS = {
     "ticket_last_sighting": tickets.last_sightings,
     "ticket_export_load": exports.load_export_lines,
     "convoy_plates": plates.convoy_plates,
+    "zone_trip_matrix": journeys.zone_trips,
+    "impossible_plate_moves": journeys.impossible_moves,
 }
 SQL = oracle.oracle_sql()
 
