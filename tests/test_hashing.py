@@ -1,6 +1,9 @@
+from hashlib import md5
+
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import key_hash, trailing_zeros
+from freqmoments.functions.many_hashes import Keys
 
 # Hash 0 of seed 42 for a few keys, the same in Spark and DuckDB.
 GOLDEN = {
@@ -37,3 +40,11 @@ def test_trailing_zeros(spark):
     df = spark.createDataFrame([(0,), (1,), (8,), (12,), (2**59,)], "h bigint")
     got = [r["z"] for r in df.select(trailing_zeros(F.col("h")).alias("z")).collect()]
     assert got == [60, 0, 3, 2, 59]
+
+
+def test_many_hashes_equal_single_ones():
+    texts = [None, "", "é🙂", "x" * 31, "x" * 32, "y" * 500, *(str(i) * (i % 9) for i in range(300))]
+    keys = Keys(texts)
+    for seed, index in ((0, 0), (42, 3), (199, 11), (2**31 - 1, 4)):
+        want = [md5(":".join([str(seed), str(index), *([] if t is None else [t])]).encode()).hexdigest()[:15] for t in texts]
+        assert keys.hashes(seed, index).tolist() == [int(digits, 16) for digits in want]

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from freqmoments.operators import kmv, tidemark, tow
+from freqmoments.operators.seeds import seed_sketches
 
 UNIQUE = [str(i) for i in range(10_000)]
 
@@ -223,3 +224,18 @@ def test_bottom_k_equals_a_sort(spark, k):
         for row in kmv.bottom_k(rows, limit, by).collect():
             found.setdefault((row.g, row.trial), []).append(row.h)
         assert {key: sorted(hs) for key, hs in found.items()} == {key: sorted(set(hs))[:k] for key, hs in values.items()}
+
+
+def test_sketches_of_many_seeds_equal_single_ones(spark):
+    freqs = spark.createDataFrame([(None, 3), ("", 1), *((f"k{i}", i % 7 + 1) for i in range(3000))], "key string, freq long").repartition(3)
+    parts = seed_sketches(freqs, 3002, 3, 20, 2, 4, 25, 3).persist()
+    for seed in range(3):
+        some = parts.filter(F.col("seed") == seed)
+        merged = kmv.kmv_merge(some.filter("kind = 'kmv'")), tidemark.tidemark_merge(some.filter("kind = 'tidemark'")), tow.tow_merge(some.filter("kind = 'tow'"))
+        single = (
+            kmv.kmv_sketch(freqs, "key", 20, 2, seed, freq="freq"),
+            tidemark.tidemark_sketch(freqs, "key", 4, seed, freq="freq"),
+            tow.tow_sketch(freqs, "key", 25, 3, seed, freq="freq"),
+        )
+        for a, b in zip(merged, single):
+            assert sorted(tuple(r) for r in a.select(b.columns).collect()) == sorted(tuple(r) for r in b.collect())
