@@ -20,6 +20,8 @@ from freqmoments.functions.stats import median_of_sorted, sorted_values
 ROWS, CELLS = 7, 16_384
 #: Rows and cells of the sums that spell keys.
 SPELLING_ROWS, SPELLING_CELLS = 3, 4096
+#: Parts in which the keys of one sketch are added up, side by side.
+PARTS = 8
 #: A cell's counter has place -1 and one sum. Place n from 0 on has 33: of the keys that are
 #: so long, and of those that have each of the 32 bits there.
 SKETCH_COLUMNS = "row int, cell int, place int, sums array<bigint>"
@@ -43,8 +45,11 @@ def spelling_cell(cell: str = "cell") -> Column:
 def change_sketch(freqs: DataFrame, key: str, freq: str, by: str) -> DataFrame:
     """One sketch for each value of ``by``: ``by`` and ``SKETCH_COLUMNS``, from a frequency table.
 
-    Its size is bounded by the cells and the longest key, not by the number of keys."""
-    rows = freqs.select(by, coded(key).alias("code"), F.col(freq).alias("freq"))
+    Its size is bounded by the cells and the longest key, not by the number of keys.  Keys are
+    dealt by sketch first: else every task would send on a part of every sketch, each nearly as
+    large as the whole."""
+    rows = freqs.select(by, F.col(key).alias("key"), F.col(freq).alias("freq")).repartition(by, F.pmod(F.xxhash64("key"), F.lit(PARTS)))
+    rows = rows.select(by, coded("key").alias("code"), "freq")
     signed = placed(rows, ROWS).select(by, "row", "cell", (F.col("freq") * F.col("sign")).alias("z"))
     counters = signed.groupBy(by, "row", "cell").agg(F.array(F.sum("z")).alias("sums")).withColumn("place", F.lit(-1))
     pieces = F.posexplode(F.regexp_extract_all("code", F.lit(".{1,8}"), F.lit(0))).alias("place", "piece")

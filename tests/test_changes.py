@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from executed import rows_shuffled
 from freqmoments.operators import changes, entropy
 from freqmoments.plans import plates
 
@@ -40,6 +41,15 @@ def test_changes_of_made_up_keys(spark):
     check_changes(counts, {(r["day"], r["key"]): r["change_estimate"] for r in found})
 
 
+def test_tasks_do_not_each_send_all_sketches(spark, monkeypatch):
+    monkeypatch.setattr(changes, "CELLS", 64)
+    monkeypatch.setattr(changes, "SPELLING_CELLS", 16)
+    counts = spark.range(40_000, numPartitions=40).selectExpr("date_add(date'2026-01-05', int(id % 5) * 7) as day", "string(id) as key", "id as n")
+    sketches = changes.change_sketch(counts, "key", "n", "day")
+    assert sketches.collect()
+    assert sum(n for n in rows_shuffled(sketches) if n != 40_000) <= 5 * changes.PARTS * (7 * 64 + 3 * 16)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
 def test_weekly_changers(spark, data_root, folder):
     counts = defaultdict(Counter)
