@@ -3,13 +3,12 @@
 Ids are dealt to `GROUPS` groups: the most frequent ones alone, the others by
 frequency. Counts of neighbouring groups say what follows a token, and attention
 over the tokens before it corrects that. Within its group an id has the share
-that the corpus gives it. A text is read in overlapping windows, each of which
-scores the tokens after its first `CONTEXT`.
+that the corpus gives it after the group before. A text is read in overlapping
+windows, each of which scores the tokens after its first `CONTEXT`.
 """
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,22 +17,22 @@ import numpy as np
 #: Groups of ids, and how many of them hold one frequent id alone.
 GROUPS, ALONE = 128, 96
 #: Tokens in a window, and those at its start that are context only.
-WINDOW, CONTEXT = 16, 4
+WINDOW, CONTEXT = 64, 16
 SCORED = WINDOW - CONTEXT
 #: Numbers that the model keeps of a token as query, as key and as value.
-WIDTH = 8
+WIDTH = 16
 #: Windows computed together.
-BATCH = 256
+BATCH = 64
 #: Adam's step size and decay rates.
 STEP, DECAY = 0.01, (0.9, 0.99)
+#: How many tokens the share of an id in its group counts for beside those seen after one group.
+PRIOR = 10
 #: Stands for no token, before the beginning of a text and after its end.
 NOTHING = GROUPS
 #: 1 where a query (row) may look at a key: at itself and what lies before.
 PAST = (np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None]).astype(np.float32)
 #: How far each key lies before each query.
 BEHIND = np.maximum(np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW), 0)
-#: The row of each group in a product that sums by group.
-MEMBER = np.eye(GROUPS + 1, dtype=np.float32)
 
 #: Shapes of the trained tables: a row per group, one number per distance, and from values to scores.
 SHAPES = {"query": (GROUPS + 1, WIDTH), "key": (GROUPS + 1, WIDTH), "value": (GROUPS + 1, WIDTH), "distance": (WINDOW,), "out": (WIDTH, GROUPS)}
@@ -43,10 +42,12 @@ LIMIT = 2.5
 
 
 class Vocabulary(NamedTuple):
-    """The group of each id, and the logarithm (base 10) of its share of the group. The last id is the end."""
+    """The group of each id, and the logarithm (base 10) of its share of the group: everywhere, and
+    with a row for each group that can come before. The last id is the end."""
 
     group: np.ndarray
     share: np.ndarray
+    share_after: np.ndarray | None = None
 
 
 class Model(NamedTuple):
@@ -56,12 +57,18 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
-def keep_memory() -> None:
-    """Has the C library keep up to 64 MB of freed memory for the next batch, which halves
-    the time of a batch. Other C libraries than glibc don't know the setting."""
-    if setting := getattr(ctypes.CDLL(None), "mallopt", None):
-        for option in (-1, -3):  # when to return memory, and from which size to map it apart
-            setting(option, 1 << 26)
+class Space:
+    """Arrays that one batch after another is computed in, as fresh memory takes longer than the sums do."""
+
+    def __init__(self):
+        self.kept = {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        """The array of this name, with whatever it held before."""
+        size = int(np.prod(shape))
+        if name not in self.kept or self.kept[name].size < size:
+            self.kept[name] = np.empty(size, np.float32)
+        return self.kept[name][:size].reshape(shape)
 
 
 def tables(weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -84,14 +91,29 @@ def vocabulary(counts: np.ndarray) -> Vocabulary:
     return Vocabulary(group, np.log10(counts / whole[group]))
 
 
-def pairs(text: np.ndarray) -> np.ndarray:
-    """For each group in a text, itself and the one before in one number; the end comes before the first."""
-    before = np.concatenate((np.zeros(1, np.uint8), text[:-1]))
-    return before.astype(np.int32) * GROUPS + text
+def before(text: np.ndarray) -> np.ndarray:
+    """The group before each one in a text; the end comes before the first."""
+    return np.concatenate((np.zeros(1, np.uint8), text[:-1]))
+
+
+def pairs(text: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each id in a text, the group before and itself in one number."""
+    return before(group[text]).astype(np.int64) * len(group) + text
+
+
+def with_neighbours(words: Vocabulary, counts: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
+    """`words` with the shares that ids have after each group, by how often each of `pairs`
+    occurs, and how often each pair of groups does."""
+    after = counts.reshape(GROUPS, -1).astype(np.float32)
+    groups = np.stack([np.bincount(words.group, row, GROUPS) for row in after])
+    after += PRIOR * 10 ** words.share.astype(np.float32)
+    for row, whole in zip(after, groups):
+        row /= (whole + PRIOR)[words.group]
+    return words._replace(share_after=np.log10(after, out=after)), groups
 
 
 def start(counts: np.ndarray) -> Model:
-    """A model that knows how often each of `pairs` occurs, and whose attention has no effect yet."""
+    """A model that knows how often each group follows each, and whose attention has no effect yet."""
     counts = counts.reshape(GROUPS, GROUPS).astype(float)
     single = counts.sum(0) + 0.01
     follows = np.log((counts + single / single.sum()) / (counts.sum(1, keepdims=True) + 1))
@@ -120,24 +142,28 @@ class Pass(NamedTuple):
     sums: np.ndarray
 
 
-def forward(model: Model, seen: np.ndarray) -> Pass:
-    """The model over a batch of windows."""
+def forward(model: Model, seen: np.ndarray, space: Space | None = None) -> Pass:
+    """The model over a batch of windows. What it finds lies in `space` until that is used again."""
+    space = space or Space()
     t, last = tables(model.weights), seen[:, CONTEXT:]
-    attention = np.take(t["query"], last, 0) @ np.take(t["key"], seen, 0).transpose(0, 2, 1)
+    query, key = np.take(t["query"], last, 0), np.take(t["key"], seen, 0)
+    attention = np.matmul(query, key.transpose(0, 2, 1), out=space("attention", *last.shape, WINDOW))
     attention += t["distance"][BEHIND]
     np.exp(attention, out=attention)
     attention *= PAST
-    attention *= (seen != NOTHING).astype(np.float32)[:, None, :]
-    attention /= attention.sum(2, keepdims=True) + np.float32(1e-30)
+    if (seen == NOTHING).any():
+        attention *= (seen != NOTHING).astype(np.float32)[:, None, :]
+    attention /= (attention @ np.ones(WINDOW, np.float32) + np.float32(1e-30))[:, :, None]
     state = (attention @ np.take(t["value"], seen, 0)).reshape(-1, WIDTH)
-    scores = state @ t["out"]
-    scores += np.take(model.follows, last.ravel(), 0)
+    scores = np.matmul(state, t["out"], out=space("scores", last.size, GROUPS))
+    scores += np.take(model.follows, last.ravel(), 0, out=space("follows", last.size, GROUPS), mode="clip")
     np.exp(scores, out=scores)
     return Pass(attention, state, scores, scores @ np.ones(GROUPS, np.float32))
 
 
-def gradient(model: Model, seen: np.ndarray, wanted: np.ndarray, found: Pass) -> np.ndarray:
+def gradient(model: Model, seen: np.ndarray, wanted: np.ndarray, found: Pass, space: Space | None = None) -> np.ndarray:
     """The slope of the mean loss over the places that have a group to predict."""
+    space = space or Space()
     t, slope, last, wanted = tables(model.weights), np.empty_like(model.weights), seen[:, CONTEXT:], wanted.ravel()
     g = tables(slope)
     real = (wanted != NOTHING).astype(np.float32)
@@ -147,20 +173,23 @@ def gradient(model: Model, seen: np.ndarray, wanted: np.ndarray, found: Pass) ->
     error[np.arange(len(wanted)), np.where(wanted == NOTHING, 0, wanted)] -= real
     g["out"][:] = found.state.T @ error
     mixed = (error @ t["out"].T).reshape(*last.shape, WIDTH)
-    pull = mixed @ np.take(t["value"], seen, 0).transpose(0, 2, 1)
+    pull = np.matmul(mixed, np.take(t["value"], seen, 0).transpose(0, 2, 1), out=space("pull", *last.shape, WINDOW))
     pull -= np.einsum("bqk,bqk->bq", pull, found.attention)[:, :, None]
     pull *= found.attention
-    key = pull.transpose(0, 2, 1) @ np.take(t["query"], last, 0)
-    value = found.attention.transpose(0, 2, 1) @ mixed
     g["distance"][:] = np.bincount(BEHIND.ravel(), pull.sum(0).ravel(), WINDOW)
+    both = space("both", *seen.shape, 2 * WIDTH)
+    np.matmul(pull.transpose(0, 2, 1), np.take(t["query"], last, 0), out=both[:, :, :WIDTH])
+    np.matmul(found.attention.transpose(0, 2, 1), mixed, out=both[:, :, WIDTH:])
     g["query"][:] = by_group(last, pull @ np.take(t["key"], seen, 0))
-    g["key"][:], g["value"][:] = np.split(by_group(seen, np.concatenate((key, value), 2)), 2, axis=1)
+    g["key"][:], g["value"][:] = np.split(by_group(seen, both), 2, axis=1)
     return slope
 
 
 def by_group(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The sums of `rows` that belong to each group."""
-    return np.take(MEMBER, groups.ravel(), 0).T @ rows.reshape(groups.size, -1)
+    width = rows.shape[-1]
+    at = groups.reshape(-1, 1) * np.intp(width) + np.arange(width)
+    return np.bincount(at.ravel(), rows.ravel(), (GROUPS + 1) * width).reshape(-1, width)
 
 
 def batches(texts: Iterable[np.ndarray], size: int = BATCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -182,10 +211,10 @@ def batches(texts: Iterable[np.ndarray], size: int = BATCH) -> Iterator[tuple[np
 
 def train(model: Model, texts: Iterable[np.ndarray], step: float = STEP) -> tuple[Model, int]:
     """The model after one pass over the texts, given as groups, and how many windows they had."""
-    weights, mean, spread, total = model.weights.copy(), 0.0, 0.0, 0
+    weights, mean, spread, total, space = model.weights.copy(), 0.0, 0.0, 0, Space()
     for turn, (seen, wanted) in enumerate(batches(texts), 1):
         now = Model(model.follows, weights)
-        slope = gradient(now, seen, wanted, forward(now, seen))
+        slope = gradient(now, seen, wanted, forward(now, seen, space), space)
         mean = DECAY[0] * mean + (1 - DECAY[0]) * slope
         spread = DECAY[1] * spread + (1 - DECAY[1]) * slope * slope
         weights -= step * mean / (1 - DECAY[0] ** turn) / (np.sqrt(spread / (1 - DECAY[1] ** turn)) + 1e-8)
@@ -196,9 +225,9 @@ def train(model: Model, texts: Iterable[np.ndarray], step: float = STEP) -> tupl
 
 def log_chances(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """The logarithm (base 10) of each text's chance as a row of groups."""
-    sums = []
+    sums, space = [], Space()
     for seen, wanted in batches(texts):
-        found, goals = forward(model, seen), wanted.ravel()
+        found, goals = forward(model, seen, space), wanted.ravel()
         real = goals != NOTHING
         chance = found.scores[np.arange(len(goals)), np.where(real, goals, 0)] / found.sums
         sums.append(np.where(real, np.log10(np.maximum(chance, 1e-30)), 0).reshape(wanted.shape).sum(1, dtype=float))

@@ -78,23 +78,24 @@ def fit(rows: DataFrame, size: int) -> tuple[attention.Vocabulary, attention.Mod
     """The model of the texts in `rows`: `ids`, all below `size`, and `part`, from 0 to `ROUNDS` - 1."""
     counts = total_of(rows, lambda texts: np.bincount(np.concatenate(texts), minlength=size), size)
     words = attention.vocabulary(counts)
+    group = words.group
 
-    def follow(texts: list[np.ndarray]) -> np.ndarray:
-        return sum(np.bincount(attention.pairs(words.group[t]), minlength=attention.GROUPS**2) for t in texts)
+    def neighbours(texts: list[np.ndarray]) -> np.ndarray:
+        return np.bincount(np.concatenate([attention.pairs(t, group) for t in texts]), minlength=attention.GROUPS * size)
 
-    model = attention.start(total_of(rows, follow, attention.GROUPS**2))
+    words, groups = attention.with_neighbours(words, total_of(rows, neighbours, attention.GROUPS * size))
+    model = attention.start(groups)
     for turn in range(ROUNDS):
-        model = trained(rows.where(F.col("part") == turn), words, model)
+        model = trained(rows.where(F.col("part") == turn), group, model)
     return words, model
 
 
-def trained(rows: DataFrame, words: attention.Vocabulary, model: attention.Model) -> attention.Model:
-    """`model` after one pass over the ids in `rows`: every task trains by itself, and the
-    weights are averaged by the windows that they saw."""
+def trained(rows: DataFrame, group: np.ndarray, model: attention.Model) -> attention.Model:
+    """`model` after one pass over the ids in `rows`, whose groups are in `group`: every task
+    trains by itself, and the weights are averaged by the windows that they saw."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        attention.keep_memory()
-        found, seen = attention.train(model, (words.group[unpacked(i)] for batch in batches for i in batch["ids"]))
+        found, seen = attention.train(model, (group[unpacked(i)] for batch in batches for i in batch["ids"]))
         if seen:
             yield pd.DataFrame({"at": np.arange(len(found.weights)), "weight": found.weights.astype(float) * seen, "seen": seen})
 
@@ -110,13 +111,13 @@ def score_ids(ids: Column, words: attention.Vocabulary, model: attention.Model)
 
     @F.pandas_udf("double")
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        attention.keep_memory()
         for batch in batches:
             parts = []
             for low, high in runs(batch):
                 texts = [unpacked(i) for i in batch.iloc[low:high]]
-                shares = np.array([words.share[t].sum() for t in texts])
-                parts.append(attention.log_chances(model, [words.group[t] for t in texts]) + shares)
+                groups = [words.group[t] for t in texts]
+                shares = np.array([words.share_after[attention.before(g), t].sum(dtype=float) for g, t in zip(groups, texts)])
+                parts.append(attention.log_chances(model, groups) + shares)
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
     return apply(ids)

@@ -90,3 +90,19 @@ def test_nothing_to_learn_from(spark):
     rows = language_model.score(frame, F.lit(False), PATH).collect()
     assert sorted(r.n_tokens for r in rows) == [1, 3, 3] and all(r.base_score == 0 and r.score < 0 for r in rows)
     assert language_model.score(frame.limit(0), F.lit(True), PATH).count() == 0
+
+
+def test_ids_of_one_group_are_told_apart(spark):
+    """Even rare ids always follow id 0 and odd ones id 1."""
+    some, size = np.random.default_rng(4), 1201
+    texts = []
+    for part in range(300):
+        rare = some.integers(200, size - 1, 40)
+        texts.append((np.stack((some.integers(2, 200, 40), rare % 2, rare), 1).astype("<u4").tobytes(), part % language_model.ROUNDS))
+    words, model = language_model.fit(spark.createDataFrame(texts, "ids binary, part int").repartition(2), size)
+    even, odd = next((i, i + 1) for i in range(200, size - 1, 2) if words.group[i] == words.group[i + 1] >= attention.ALONE)
+    lines = [np.array([5, before, rare], "<u4").tobytes() for before in (0, 1) for rare in (even, odd)]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "at int, ids binary").coalesce(1)
+    found = [r.score for r in frame.select("at", language_model.score_ids(F.col("ids"), words, model).alias("score")).orderBy("at").collect()]
+    assert found[0] > found[1] + 0.5 and found[3] > found[2] + 0.5
+    assert np.bincount(words.group, 10.0 ** words.share_after[3]) == pytest.approx(np.ones(attention.GROUPS), abs=1e-3)
