@@ -11,7 +11,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,8 +22,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 REMEMBERED = 400_000
 #: Characters whose parts are looked up together.
 BLOCK = 1_000_000
-#: A word of Latin letters that lower-case and compose one by one, with one mark at most after it.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.:;!?]?)")
+#: A word of Latin letters that lower-case and compose one by one, with nothing but a run of marks after it.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
 #: What a vocabulary must do with a text for `PLAIN` words to be taken apart here: lower-case it,
 #: and split runs of letters from the marks between. All others leave every new part to the library.
 PLAIN_STEPS = [
@@ -53,6 +53,18 @@ def ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class Remembered(dict):
+    """The ids of parts; those of a part not met before come from `learn`."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__({"": b""})
+        self.learn = learn
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.learn(part)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts part by part, with a bounded memory of parts."""
 
@@ -65,36 +77,27 @@ class WordEncoder:
         self.plain = PLAIN if [steps["normalizer"], steps["pre_tokenizer"]] == PLAIN_STEPS else NOTHING
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self.known = {"": b""}
+        self.known = Remembered(self._learn)
 
     def encode(self, text: str) -> bytes:
         """The ids of `text` as little-endian unsigned 32-bit integers."""
         return b"".join(self._block(block) for block in blocks(text))
 
     def _block(self, text: str) -> bytes:
-        known, out = self.known, []
-        for part in text.replace("\n", " ").split(" "):
-            ids = known.get(part)
-            out.append(self._learn(part) if ids is None else ids)
-        if len(known) > REMEMBERED:
-            self.known = {"": b""}
-        return b"".join(out)
-
-    def _learn(self, part: str) -> bytes:
-        if plain := self.plain.fullmatch(part):
-            word, mark = plain[1].lower(), plain[2]
-            if mark or word != part:
-                ids = self._known(word) + self._known(mark)
-            else:
-                ids = packed([t.id for t in self.model.tokenize(word.translate(self.spelling))])
-        else:
-            ids = packed(ids_of(self.tokenizer, part))
-        self.known[part] = ids
+        ids = b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self.known) > REMEMBERED:
+            self.known = Remembered(self._learn)
         return ids
 
-    def _known(self, part: str) -> bytes:
-        ids = self.known.get(part)
-        return self._learn(part) if ids is None else ids
+    def _learn(self, part: str) -> bytes:
+        plain = self.plain.fullmatch(part)
+        if not plain:
+            return packed(ids_of(self.tokenizer, part))
+        word, mark = plain.groups()
+        lower = word.lower()
+        if mark or lower != part:
+            return self.known[lower] + self.known[mark]
+        return packed([t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.spelling))])
 
 
 def packed(ids: list[int]) -> bytes:

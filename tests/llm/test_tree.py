@@ -33,6 +33,12 @@ def test_words_are_encoded_as_in_one_call(seed):
     assert np.frombuffer(tokens.encoder(PATH).encode(text), "<u4").tolist() == direct(text).ids
 
 
+def test_words_are_remembered_without_the_marks_after_them():
+    coder, text = tokens.WordEncoder(PATH), "cat### Dog### été&&& a%$! it!!"
+    assert np.frombuffer(coder.encode(text), "<u4").tolist() == direct(text).ids
+    assert {"cat", "dog", "été", "###"} <= coder.known.keys()
+
+
 def test_vocabularies_that_keep_capitals(tmp_path):
     """A small vocabulary written by hand."""
     letters = dict.fromkeys("HWhwelord!,é") | {"He": 0, "he": 0, "ll": 0, "Wo": 0}
