@@ -37,6 +37,7 @@ BEHIND = np.maximum(np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW), 0)
 #: Shapes of the trained tables: a row per group, one number per distance, and from values to scores.
 SHAPES = {"query": (GROUPS + 1, WIDTH), "key": (GROUPS + 1, WIDTH), "value": (GROUPS + 1, WIDTH), "distance": (WINDOW,), "out": (WIDTH, GROUPS)}
 SIZES = {name: int(np.prod(shape)) for name, shape in SHAPES.items()}
+ENDS = dict(zip(SIZES, np.cumsum(list(SIZES.values())).tolist()))
 #: No number in a table gets further from 0, so that no exponential leaves the range of 32 bits.
 LIMIT = 2.5
 
@@ -73,8 +74,7 @@ class Space:
 
 def tables(weights: np.ndarray) -> dict[str, np.ndarray]:
     """Views of a row of numbers as the tables in `SHAPES`."""
-    parts = np.split(weights, np.cumsum(list(SIZES.values()))[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts)}
+    return {name: weights[ENDS[name] - SIZES[name] : ENDS[name]].reshape(shape) for name, shape in SHAPES.items()}
 
 
 def vocabulary(counts: np.ndarray) -> Vocabulary:
@@ -133,63 +133,80 @@ def windows(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pass(NamedTuple):
-    """What `forward` found: attention, state and, for each place scored, the
-    exponentials of all groups' scores with their sums."""
+    """What `forward` found: how much each place looks at each key, what that sums up to, the state
+    and, for each place scored, the exponentials of all groups' scores with their sums."""
 
     attention: np.ndarray
+    whole: np.ndarray
     state: np.ndarray
     scores: np.ndarray
     sums: np.ndarray
 
 
+def with_ones(value: np.ndarray) -> np.ndarray:
+    """The table of values with a column of ones, which adds attention up. What stands for no token has zeros only."""
+    out = np.ones((GROUPS + 1, WIDTH + 1), np.float32)
+    out[:, :WIDTH] = value
+    out[NOTHING] = 0
+    return out
+
+
+def turned(table: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The rows of `table` for each window's groups, as the columns of one small matrix a window."""
+    return np.ascontiguousarray(np.take(table, seen, 0).transpose(0, 2, 1))
+
+
 def forward(model: Model, seen: np.ndarray, space: Space | None = None) -> Pass:
     """The model over a batch of windows. What it finds lies in `space` until that is used again."""
     space = space or Space()
     t, last = tables(model.weights), seen[:, CONTEXT:]
-    query, key = np.take(t["query"], last, 0), np.take(t["key"], seen, 0)
-    attention = np.matmul(query, key.transpose(0, 2, 1), out=space("attention", *last.shape, WINDOW))
-    attention += t["distance"][BEHIND]
+    attention = np.matmul(np.take(t["query"], last, 0), turned(t["key"], seen), out=space("attention", *last.shape, WINDOW))
     np.exp(attention, out=attention)
-    attention *= PAST
-    if (seen == NOTHING).any():
-        attention *= (seen != NOTHING).astype(np.float32)[:, None, :]
-    attention /= (attention @ np.ones(WINDOW, np.float32) + np.float32(1e-30))[:, :, None]
-    state = (attention @ np.take(t["value"], seen, 0)).reshape(-1, WIDTH)
-    scores = np.matmul(state, t["out"], out=space("scores", last.size, GROUPS))
-    scores += np.take(model.follows, last.ravel(), 0, out=space("follows", last.size, GROUPS), mode="clip")
+    attention *= np.exp(t["distance"])[BEHIND] * PAST
+    mixed = attention @ np.take(with_ones(t["value"]), seen, 0)
+    whole = mixed[:, :, WIDTH:] + np.float32(1e-30)
+    state = mixed[:, :, :WIDTH] / whole
+    scores = np.matmul(state, t["out"], out=space("scores", *last.shape, GROUPS))
+    scores += np.take(model.follows, last, 0, out=space("follows", *last.shape, GROUPS), mode="clip")
     np.exp(scores, out=scores)
-    return Pass(attention, state, scores, scores @ np.ones(GROUPS, np.float32))
+    scores = scores.reshape(-1, GROUPS)
+    return Pass(attention, whole, state, scores, scores @ np.ones(GROUPS, np.float32))
 
 
 def gradient(model: Model, seen: np.ndarray, wanted: np.ndarray, found: Pass, space: Space | None = None) -> np.ndarray:
     """The slope of the mean loss over the places that have a group to predict."""
     space = space or Space()
     t, slope, last, wanted = tables(model.weights), np.empty_like(model.weights), seen[:, CONTEXT:], wanted.ravel()
-    g = tables(slope)
+    g, value = tables(slope), with_ones(t["value"])
     real = (wanted != NOTHING).astype(np.float32)
     real /= max(real.sum(), 1)
-    error = found.scores
-    error *= (real / found.sums)[:, None]
-    error[np.arange(len(wanted)), np.where(wanted == NOTHING, 0, wanted)] -= real
-    g["out"][:] = found.state.T @ error
-    mixed = (error @ t["out"].T).reshape(*last.shape, WIDTH)
-    pull = np.matmul(mixed, np.take(t["value"], seen, 0).transpose(0, 2, 1), out=space("pull", *last.shape, WINDOW))
-    pull -= np.einsum("bqk,bqk->bq", pull, found.attention)[:, :, None]
+    # The error of each place is its row here times its `share`.
+    found.scores[np.arange(len(wanted)), np.where(wanted == NOTHING, 0, wanted)] -= found.sums
+    error, share = found.scores.reshape(*last.shape, GROUPS), (real / found.sums).reshape(*last.shape, 1)
+    g["out"][:] = ((found.state * share).transpose(0, 2, 1) @ error).sum(0)
+    mixed = np.empty((*last.shape, WIDTH + 1), np.float32)
+    np.multiply(error @ np.ascontiguousarray(t["out"].T), share / found.whole, out=mixed[:, :, :WIDTH])
+    mixed[:, :, WIDTH] = -np.einsum("bqw,bqw->bq", mixed[:, :, :WIDTH], found.state)
+    pull = np.matmul(mixed, turned(value, seen), out=space("pull", *last.shape, WINDOW))
     pull *= found.attention
     g["distance"][:] = np.bincount(BEHIND.ravel(), pull.sum(0).ravel(), WINDOW)
     both = space("both", *seen.shape, 2 * WIDTH)
     np.matmul(pull.transpose(0, 2, 1), np.take(t["query"], last, 0), out=both[:, :, :WIDTH])
-    np.matmul(found.attention.transpose(0, 2, 1), mixed, out=both[:, :, WIDTH:])
-    g["query"][:] = by_group(last, pull @ np.take(t["key"], seen, 0))
-    g["key"][:], g["value"][:] = np.split(by_group(seen, both), 2, axis=1)
+    np.matmul(found.attention.transpose(0, 2, 1), mixed[:, :, :WIDTH], out=both[:, :, WIDTH:])
+    g["query"][:] = by_group(last, pull @ np.take(t["key"], seen, 0), space)
+    g["key"][:], g["value"][:] = np.split(by_group(seen, both, space), 2, axis=1)
+    g["value"][NOTHING] = 0
     return slope
 
 
-def by_group(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def by_group(groups: np.ndarray, rows: np.ndarray, space: Space) -> np.ndarray:
     """The sums of `rows` that belong to each group."""
-    width = rows.shape[-1]
-    at = groups.reshape(-1, 1) * np.intp(width) + np.arange(width)
-    return np.bincount(at.ravel(), rows.ravel(), (GROUPS + 1) * width).reshape(-1, width)
+    groups, out = groups.ravel(), np.zeros((GROUPS + 1, rows.shape[-1]), np.float32)
+    counts = np.bincount(groups, minlength=GROUPS + 1)
+    found, order = np.flatnonzero(counts), np.argsort(groups, kind="stable")
+    rows = np.take(rows.reshape(len(groups), -1), order, 0, out=space("sorted", len(groups), rows.shape[-1]), mode="clip")
+    out[found] = np.add.reduceat(rows, (np.cumsum(counts) - counts)[found], 0)
+    return out
 
 
 def batches(texts: Iterable[np.ndarray], size: int = BATCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:

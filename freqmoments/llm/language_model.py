@@ -151,15 +151,12 @@ def score(docs: DataFrame, training: Column, path: str) -> DataFrame:
         for texts in in_steps(batches):
             rows = []
             for text in texts:
-                n, known, logs, others = 1, int(ends > 0), log10(ends + 1), {}
-                for word, times in Counter(words_of(text)).items():
-                    n += times
-                    if log := common.get(word):
-                        known += times
-                        logs += times * log
-                    else:
-                        others[word] = times
-                rows.append((n, known, logs, list(others), list(others.values()), tokens.encoder(path).encode(text or "") + end))
+                words = words_of(text)
+                found = list(map(common.get, words))
+                others = Counter([word for word, log in zip(words, found) if log is None])
+                known, logs = len(words) - others.total() + (ends > 0), log10(ends + 1) + sum(filter(None, found))
+                ids = tokens.encoder(path).encode(text or "") + end
+                rows.append((len(words) + 1, known, logs, list(others), list(others.values()), ids))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "others", "times", "ids"])
 
     part = F.when(F.col("training"), F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int")).otherwise(-1)

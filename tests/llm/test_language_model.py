@@ -59,6 +59,13 @@ def test_slopes_are_those_of_the_loss():
         assert slope @ way == pytest.approx(change, abs=2e-3, rel=0.05)
 
 
+def test_rows_are_added_up_by_group():
+    some = np.random.default_rng(6)
+    groups, rows = some.choice([0, 3, attention.NOTHING], (5, 7)).astype(np.uint8), some.normal(size=(5, 7, 2)).astype(np.float32)
+    found = attention.by_group(groups, rows, attention.Space())
+    assert found == pytest.approx(np.stack([rows[groups == g].sum(0) for g in range(attention.GROUPS + 1)]), abs=1e-5)
+
+
 def test_chances_of_all_ids_make_one():
     words = attention.vocabulary(np.random.default_rng(3).integers(0, 1000, 5000))
     assert np.bincount(words.group, 10**words.share) == pytest.approx(np.ones(attention.GROUPS))
