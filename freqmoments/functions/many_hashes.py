Hash keys for all indexes of a seed together

Symptom: estimator_seed_spread spends nearly all of its time in Python, on 2,000 hashes of every plate.
Evidence: Over 0.08 GB its Python workers used 3,316 CPU seconds per GB. Each hash was its own series of some 600 numpy calls, whose fixed cost was a large part of the time, and most of it where a task has few plates. Bookkeeping per hash came on top.
Fix: The hashes of a seed are taken in one series of calls, for up to 4,000 plates at a time, so the arrays stay small. Constants and words of the plates are added up once instead of for every hash, and the smallest hashes go into one table per batch.
Effect: at 1 GB of input CPU 3302 -> 1748 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 260 -> 129 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 16090 -> 10750 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 1320 -> 865 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 3120 -> 2292 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 243 -> 173 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,17 +12,20 @@ from math import floor, sin
 import numpy as np
 
 ADDED = np.array([floor(abs(sin(i + 1)) * 2**32) for i in range(64)], np.uint32)
-TURNS = np.array([[7, 12, 17, 22], [5, 9, 14, 20], [4, 11, 16, 23], [6, 10, 15, 21]], np.uint32)
+TURNS = [[7, 12, 17, 22], [5, 9, 14, 20], [4, 11, 16, 23], [6, 10, 15, 21]]
 WORDS = [(a * i + b) % 16 for a, b in ((1, 0), (5, 1), (3, 5), (7, 0)) for i in range(16)]
 START = np.array([0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476], np.uint32)
 #: Bytes that fit in one block of MD5, and those of them that a seed and an index may take.
 BLOCK, PREFIX = 55, 24
 
 
-def first_half(words: list[np.ndarray | np.uint32 | None]) -> np.ndarray:
-    """The first 64 bits of the MD5 of blocks, whose 16 words are given; None is 0 everywhere."""
-    size = next(len(w) for w in words if isinstance(w, np.ndarray))
-    a, b, c, d = (np.full(size, value) for value in START)
+def first_half(added: list[np.ndarray], prefixes: np.ndarray) -> np.ndarray:
+    """The first 64 bits of the MD5 of blocks: a row for each prefix, a column for each key.
+
+    ``added`` is what each step adds for the keys, and ``prefixes`` has the first words of
+    the prefixes.  A block is the sum of both, as they fill different bytes."""
+    a, b, c, d = (np.full((len(prefixes), added[0].size), value) for value in START)
+    begun = set(np.flatnonzero(prefixes.any(axis=0)).tolist())
     mixed, turned = np.empty_like(a), np.empty_like(a)
     for step in range(64):
         part = step // 16
@@ -42,11 +45,11 @@ def first_half(words: list[np.ndarray | np.uint32 | None]) -> np.ndarray:
             mixed |= b
             mixed ^= c
         a += mixed
-        a += ADDED[step]
-        if (word := words[WORDS[step]]) is not None:
-            a += word
-        turn = TURNS[part, step % 4]
-        np.right_shift(a, np.uint32(32) - turn, out=turned)
+        a += added[step]
+        if WORDS[step] in begun:
+            a += prefixes[:, WORDS[step], None]
+        turn = TURNS[part][step % 4]
+        np.right_shift(a, 32 - turn, out=turned)
         a <<= turn
         a |= turned
         a += b
@@ -65,27 +68,30 @@ class Keys:
         self.sizes = np.array([len(text) for text in short], np.uint32)
         ended = np.array([text + b"\x80" for text in short], f"S{BLOCK - PREFIX + 1}")
         self.letters = ended.view(np.uint8).reshape(len(short), -1)
-        self.blocks: dict[int, list[np.ndarray | None]] = {}
+        self.blocks: dict[int, list[np.ndarray]] = {}
 
-    def block(self, at: int) -> list[np.ndarray | None]:
-        """The words of all blocks in which the keys begin at byte ``at``."""
+    def added(self, at: int) -> list[np.ndarray]:
+        """What each step of MD5 adds for keys that begin at byte ``at``: its constant and a word of the block."""
         if at not in self.blocks:
             whole = np.zeros((len(self.sizes), 64), np.uint8)
             whole[:, at : at + self.letters.shape[1]] = self.letters
             words = np.ascontiguousarray(whole.view("<u4").T)
             words[14] = (self.sizes + np.uint32(at)) * np.uint32(8)
-            self.blocks[at] = [word if word.any() else None for word in words]
+            filled = words.any(axis=1)
+            self.blocks[at] = [words[word] + ADDED[step] if step == 0 or filled[word] else ADDED[step] for step, word in enumerate(WORDS)]
         return self.blocks[at]
 
-    def hashes(self, seed: int, index: int) -> np.ndarray:
-        """``key_hash(seed, index, key)`` of every key."""
-        prefix = f"{seed}:{index}:".encode()
-        words = list(self.block(len(prefix)))
-        for i, extra in enumerate(np.frombuffer(prefix.ljust(PREFIX, b"\0"), "<u4")):
-            if extra:
-                words[i] = extra if words[i] is None else words[i] | extra
-        found = first_half(words)
-        for i in self.apart:
-            text = prefix[:-1] if self.texts[i] is None else prefix + self.texts[i]
-            found[i] = int.from_bytes(md5(text).digest()[:8], "big")
-        return found >> np.uint64(4)
+    def hashes(self, seed: int, index) -> np.ndarray:
+        """``key_hash(seed, index, key)`` of every key; a row for each index if several are given."""
+        prefixes = [f"{seed}:{i}:".encode() for i in np.atleast_1d(index)]
+        sizes = np.array([len(prefix) for prefix in prefixes])
+        found = np.empty((len(prefixes), len(self.texts)), np.uint64)
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            padded = b"".join(prefixes[i].ljust(PREFIX, b"\0") for i in alike)
+            found[alike] = first_half(self.added(size), np.frombuffer(padded, "<u4").reshape(len(alike), -1))
+        for row, prefix in zip(found, prefixes):
+            for i in self.apart:
+                text = prefix[:-1] if self.texts[i] is None else prefix + self.texts[i]
+                row[i] = int.from_bytes(md5(text).digest()[:8], "big")
+        return found.reshape(*np.shape(index), -1) >> np.uint64(4)

@@ -20,7 +20,9 @@ from freqmoments.operators.params import check_sizes
 from freqmoments.operators.tow import SIGNS_PER_HASH
 
 #: The bits of every byte, the highest first.
-BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
+BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
+#: Keys that are hashed together.  Their hashes for ten indexes fit in a processor core's own memory.
+TOGETHER = 4000
 
 
 def surely_above(k: int, distinct: int) -> int:
@@ -30,10 +32,10 @@ def surely_above(k: int, distinct: int) -> int:
 
 
 def sums_of_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each of the bits from the lowest on, the counts of the hashes that have it."""
-    letters = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)
-    sums = [np.bincount(letters[:, i], counts, 256).astype(np.int64) @ BITS for i in range(8)]
-    return np.concatenate(sums)[::-1][:SIGNS_PER_HASH]
+    """For each row of hashes and each of the bits from the lowest on, the counts of the hashes that have it."""
+    letters, counts = hashes.astype(">u8").view(np.uint8).reshape(*hashes.shape, 8), counts.astype(float)
+    found = np.array([[np.bincount(row[:, i].astype(int), counts, 256) for i in range(8)] for row in letters])
+    return (found @ BITS).reshape(len(hashes), -1)[:, ::-1][:, :SIGNS_PER_HASH].astype(np.int64)
 
 
 def seed_sketches(
@@ -50,20 +52,19 @@ def seed_sketches(
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lowest = np.zeros((seeds, tidemark_trials), np.uint64)
         sums, total = np.zeros((seeds, words, SIGNS_PER_HASH), np.int64), 0
-        for batch in batches:
+        for batch in (batch[at : at + TOGETHER] for batch in batches for at in range(0, len(batch), TOGETHER)):
             keys, counts, small = Keys(batch["key"]), batch["freq"].to_numpy(), []
             total += int(counts.sum())
             for seed in range(seeds):
-                for index in range(max(trials, tidemark_trials, words)):
-                    hashes = keys.hashes(seed, index)
-                    if index < trials:
-                        small.append(pd.DataFrame({"seed": seed, "at": index, "value": hashes[hashes < limit].astype(np.int64)}))
-                    if index < tidemark_trials:
-                        ends = np.where(hashes == 0, np.uint64(1 << HASH_BITS), hashes & (~hashes + np.uint64(1)))
-                        lowest[seed, index] = max(lowest[seed, index], ends.max())
-                    if index < words:
-                        sums[seed, index] += sums_of_bits(hashes, counts)
-            yield pd.concat(small).assign(kind="kmv")
+                hashes = keys.hashes(seed, range(max(trials, tidemark_trials, words)))
+                index, key = np.nonzero(hashes[:trials] < limit)
+                small.append((np.full(len(index), seed), index, hashes[index, key].astype(np.int64)))
+                marked = hashes[:tidemark_trials]
+                ends = np.where(marked == 0, np.uint64(1 << HASH_BITS), marked & -marked)
+                lowest[seed] = np.maximum(lowest[seed], ends.max(axis=1))
+                sums[seed] += sums_of_bits(hashes[:words], counts)
+            seed, at, value = (np.concatenate(column) for column in zip(*small))
+            yield pd.DataFrame({"seed": seed, "at": at, "value": value, "kind": "kmv"})
         if total:
             z = np.log2(lowest.astype(float)).astype(np.int64)
             signed = (total - 2 * sums).reshape(seeds, -1)[:, : width * depth]

@@ -1,5 +1,6 @@
 from hashlib import md5
 
+import pytest
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import key_hash, trailing_zeros
@@ -48,3 +49,10 @@ def test_many_hashes_equal_single_ones():
     for seed, index in ((0, 0), (42, 3), (199, 11), (2**31 - 1, 4)):
         want = [md5(":".join([str(seed), str(index), *([] if t is None else [t])]).encode()).hexdigest()[:15] for t in texts]
         assert keys.hashes(seed, index).tolist() == [int(digits, 16) for digits in want]
+
+
+@pytest.mark.parametrize("texts", [["ABC1234"], [None, "", "y" * 500, "é🙂"], [None]])
+def test_many_indexes_give_a_row_each(texts):
+    keys = Keys(texts)
+    together = keys.hashes(7, range(12))  # with indexes of one digit and of two
+    assert together.tolist() == [keys.hashes(7, index).tolist() for index in range(12)]

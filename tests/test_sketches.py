@@ -226,9 +226,10 @@ def test_bottom_k_equals_a_sort(spark, k):
         assert {key: sorted(hs) for key, hs in found.items()} == {key: sorted(set(hs))[:k] for key, hs in values.items()}
 
 
-def test_sketches_of_many_seeds_equal_single_ones(spark):
-    freqs = spark.createDataFrame([(None, 3), ("", 1), *((f"k{i}", i % 7 + 1) for i in range(3000))], "key string, freq long").repartition(3)
-    parts = seed_sketches(freqs, 3002, 3, 20, 2, 4, 25, 3).persist()
+@pytest.mark.parametrize("keys, tasks", [(3000, 3), (9000, 1)])
+def test_sketches_of_many_seeds_equal_single_ones(spark, keys, tasks):
+    freqs = spark.createDataFrame([(None, 3), ("", 1), *((f"k{i}", i % 7 + 1) for i in range(keys))], "key string, freq long").repartition(tasks)
+    parts = seed_sketches(freqs, keys + 2, 3, 20, 2, 4, 25, 3).persist()
     for seed in range(3):
         some = parts.filter(F.col("seed") == seed)
         merged = kmv.kmv_merge(some.filter("kind = 'kmv'")), tidemark.tidemark_merge(some.filter("kind = 'tidemark'")), tow.tow_merge(some.filter("kind = 'tow'"))
